@@ -1,8 +1,15 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB statement's result."""
+"""Order-insensitive comparison of a Spark result with a DuckDB statement's result.
+
+The Spark result is written to Parquet and compared inside DuckDB with
+``EXCEPT ALL`` in both directions, so large results are never collected into
+Python.  Doubles are rounded to 9 significant digits on both sides.
+"""
 
 from __future__ import annotations
 
-import math
+import os
+import tempfile
+import uuid
 
 import duckdb
 
@@ -26,6 +33,8 @@ DUCK_TYPES = {
     "int": "INTEGER",
 }
 
+_SCRATCH = tempfile.mkdtemp(prefix="hourcast-compare-")
+
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
@@ -34,21 +43,23 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if v is None:
-        return "<null>"
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "<null>"
-        return f"{v:.9g}" if abs(v) >= 1e-300 else "0"
-    if hasattr(v, "isoformat"):
-        return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
-    return str(v)
+def _select_list(columns, types) -> str:
+    out = []
+    for c, t in zip(columns, types):
+        q = f'"{c}"'
+        if t == "DOUBLE":
+            # 9 significant digits, and -0.0 equal to 0.0.
+            out.append(
+                f"CASE WHEN {q} = 0 THEN 0.0 WHEN isnan({q}) THEN NULL "
+                f"ELSE round({q}, 8 - CAST(floor(log10(abs({q}))) AS INTEGER)) END AS {q}"
+            )
+        else:
+            out.append(q)
+    return ", ".join(out)
 
 
 def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> list[str]:
     """Differences between the Spark result and the statement's result (empty when equal)."""
-    problems = []
     rel = con.sql(sql)
     d_cols = list(rel.columns)
     d_types = [str(t) for t in rel.types]
@@ -56,16 +67,22 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> list[str]:
     s_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
     if s_cols != d_cols:
         return [f"columns differ: {s_cols} vs {d_cols}"]
-    for c, st, dt in zip(s_cols, s_types, d_types):
-        if DUCK_TYPES.get(st, st) != dt:
-            problems.append(f"type of {c}: spark {st} vs duckdb {dt}")
-    s_rows = sorted(tuple(_norm(v) for v in r) for r in spark_df.collect())
-    d_rows = sorted(tuple(_norm(v) for v in r) for r in rel.fetchall())
-    if len(s_rows) != len(d_rows):
-        problems.append(f"row count: spark {len(s_rows)} vs duckdb {len(d_rows)}")
-    if s_rows != d_rows:
-        s_set, d_set = set(s_rows), set(d_rows)
-        only_s = [r for r in s_rows if r not in d_set][:3]
-        only_d = [r for r in d_rows if r not in s_set][:3]
+    problems = [
+        f"type of {c}: spark {st} vs duckdb {dt}"
+        for c, st, dt in zip(s_cols, s_types, d_types)
+        if DUCK_TYPES.get(st, st) != dt
+    ]
+    path = os.path.join(_SCRATCH, uuid.uuid4().hex)
+    spark_df.write.parquet(path)
+    sel = _select_list(d_cols, d_types)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW _spark AS SELECT {sel} FROM read_parquet('{path}/*.parquet')")
+    con.execute(f"CREATE OR REPLACE TEMP VIEW _duck AS SELECT {sel} FROM ({sql})")
+    n_s = con.execute("SELECT COUNT(*) FROM _spark").fetchone()[0]
+    n_d = con.execute("SELECT COUNT(*) FROM _duck").fetchone()[0]
+    if n_s != n_d:
+        problems.append(f"row count: spark {n_s} vs duckdb {n_d}")
+    only_s = con.execute("SELECT * FROM (SELECT * FROM _spark EXCEPT ALL SELECT * FROM _duck) LIMIT 3").fetchall()
+    only_d = con.execute("SELECT * FROM (SELECT * FROM _duck EXCEPT ALL SELECT * FROM _spark) LIMIT 3").fetchall()
+    if only_s or only_d:
         problems.append(f"values differ; only spark {only_s}; only duckdb {only_d}")
     return problems
