@@ -33,6 +33,57 @@ def error_metrics(scored: DataFrame, pred: str, by=(), y: str = Y, prefix: str =
     )
 
 
+def evaluate_forecast(
+    forecast: DataFrame, actuals: DataFrame, pred: str, aggregate: bool = True, y: str = Y
+) -> DataFrame:
+    """Error of a multi-step forecast against actuals matched on (zone, hour).
+
+    With ``aggregate`` the result is one row per zone (MAE, MSE, RMSE over its
+    matched hours); otherwise one row per matched hour with its error.
+    """
+    joined = actuals.select(KEY, TS, y).join(forecast.select(KEY, TS, pred), [KEY, TS], "inner")
+    if aggregate:
+        return error_metrics(joined, pred, by=[KEY], y=y)
+    e = _err(pred, y)
+    return joined.select(KEY, TS, y, pred, e.alias("error"), F.abs(e).alias("absolute_error"))
+
+
+def bakeoff_by_series(holdout: DataFrame, models: dict[str, tuple[str, int]], baseline: str = "seasonal_naive") -> DataFrame:
+    """Per zone: each model's MAE, RMSE and WAPE on the zone's shared rows, ranked within the zone.
+
+    The per-model columns are aggregated in one pass grouped by zone, then
+    turned into one row per (zone, model); the rank window is partitioned by
+    zone, so no step sees more than one zone's handful of rows.
+    """
+    if baseline not in models:
+        raise ValueError(f"baseline {baseline!r} is not among the models")
+    cols = [c for c, _ in models.values()]
+    rows = holdout.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+    aggs = [F.sum(F.col(Y)).alias("_y")]
+    for i, (col, _) in enumerate(models.values()):
+        e = _err(col)
+        aggs += [F.avg(F.abs(e)).alias(f"_mae{i}"), F.avg(e * e).alias(f"_mse{i}"), F.sum(F.abs(e)).alias(f"_sae{i}")]
+    wide = rows.groupBy(KEY).agg(*aggs)
+    stack = F.array(*[
+        F.struct(
+            F.lit(name).alias("model"),
+            F.lit(h).cast("bigint").alias("horizon_hours"),
+            F.col(f"_mae{i}").alias("mae"),
+            F.sqrt(F.col(f"_mse{i}")).alias("rmse"),
+            safe_ratio(F.col(f"_sae{i}"), F.col("_y")).alias("wape"),
+        )
+        for i, (name, (_, h)) in enumerate(models.items())
+    ])
+    long = wide.select(KEY, F.explode(stack).alias("m")).select(KEY, "m.*")
+    w = Window.partitionBy(KEY).orderBy(F.col("mae").asc_nulls_last())
+    base = F.max(F.when(F.col("model") == baseline, F.col("mae"))).over(Window.partitionBy(KEY))
+    return long.select(
+        KEY, "model", "horizon_hours", "mae", "rmse", "wape",
+        F.rank().over(w).cast("bigint").alias("mae_rank"),
+        F.coalesce(F.col("mae") < base, F.lit(False)).alias("beats_baseline"),
+    )
+
+
 def naive_mae_rmse(holdout: DataFrame, naive_col: str = "lag_168h", by=()) -> DataFrame:
     """MAE and RMSE of the seasonal-naive forecast (last week's value)."""
     e = _err(naive_col)

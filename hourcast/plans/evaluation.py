@@ -9,6 +9,8 @@ operators.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,16 +67,13 @@ def multi_step_forecast_error(spark: SparkSession, data_dir: str, cfg: ForecastC
     h = cfg.forecast_horizon
     ft = stored_feature_table(spark, data_dir, cfg)
     cut = cfg.cutoff_ts
-    from datetime import timedelta
-
     last_week = ft.where(
         (F.col(TS) >= ntz_literal(cut - timedelta(hours=h))) & (F.col(TS) < ntz_literal(cut))
     ).select(KEY, (F.col(TS) + F.expr(f"INTERVAL {h} HOURS")).alias(TS), F.col(Y).alias("forecast"))
     actual = ft.where(
         (F.col(TS) >= ntz_literal(cut)) & (F.col(TS) < ntz_literal(cut + timedelta(hours=h)))
     ).select(KEY, TS, Y)
-    scored = actual.join(last_week, [KEY, TS], "inner")
-    return metrics.error_metrics(scored, "forecast", by=[KEY])
+    return metrics.evaluate_forecast(last_week, actual, "forecast")
 
 
 def wape_by_zone(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, pred: str = STAND_IN) -> DataFrame:
@@ -121,6 +120,15 @@ def model_bakeoff(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFA
     return metrics.model_bakeoff(holdout_features(spark, data_dir, cfg), BAKEOFF_COLUMNS)
 
 
+def model_bakeoff_by_zone(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """The stand-in forecasters compared within each zone: MAE, RMSE, WAPE, rank and baseline win.
+
+    Pooled errors favour busy zones; this view shows, zone by zone, which
+    forecaster is best on that zone's own holdout hours.
+    """
+    return metrics.bakeoff_by_series(holdout_features(spark, data_dir, cfg), BAKEOFF_COLUMNS)
+
+
 def mase_by_zone(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, pred: str = STAND_IN) -> DataFrame:
     """Holdout MAE scaled by the zone's in-sample weekly naive MAE."""
     return metrics.mase_by_series(split_rows(spark, data_dir, cfg), pred)

@@ -148,6 +148,27 @@ def forecast_arima_168h(spark: SparkSession, data_dir: str, cfg: ForecastConfig
     return fc.join(actual, [KEY, TS], "left").select(KEY, TS, "horizon_step", "arima_forecast", Y)
 
 
+def arima_forecast_error(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Per zone: error of the 168-hour ARIMA forecast over the first holdout week, beside the weekly naive.
+
+    Both are scored on the same hours; the ARIMA forecast sees no holdout value,
+    whereas the naive value of a holdout hour is the count one week earlier.
+    """
+    h = cfg.forecast_horizon
+    fc = arima.forecast_arima(_arima_models(spark, data_dir, cfg), h)
+    ft = stored_feature_table(spark, data_dir, cfg)
+    week = ft.where(
+        (F.col(TS) >= ntz_literal(cfg.cutoff_ts)) & (F.col(TS) < ntz_literal(cfg.cutoff_ts + timedelta(hours=h)))
+    )
+    model = metrics.evaluate_forecast(fc, week, "arima_forecast")
+    naive = metrics.evaluate_forecast(week.select(KEY, TS, "lag_168h"), week, "lag_168h").select(
+        KEY,
+        F.col("mean_absolute_error").alias("naive_mean_absolute_error"),
+        F.col("root_mean_squared_error").alias("naive_root_mean_squared_error"),
+    )
+    return model.join(naive, KEY, "inner")
+
+
 def describe_arima_models(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Chosen orders, seasonal periods, noise variance and AICc of each zone's model."""
     return _arima_models(spark, data_dir, cfg).select(

@@ -26,6 +26,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def load_parquet_batches(spark: SparkSession, batches: dict) -> dict[str, DataFrame]:
+    """Read each batch (a path, glob or list of them) with its own inferred schema.
+
+    Types may drift between batches (a zone id int32 in one year and int64 in
+    the next); each batch is read on its own and normalised, so the drift never
+    meets a single schema.
+    """
+    out = {}
+    for name, paths in batches.items():
+        paths = [paths] if isinstance(paths, str) else list(paths)
+        out[name] = normalize_events(spark.read.parquet(*paths))
+    return out
+
+
 def scan_declared_schema(spark: SparkSession, *paths: str) -> DataFrame:
     """One scan of all trip files that declares only pickup time and zone."""
     return spark.read.schema(DECLARED_TRIP_SCHEMA).parquet(*paths)
