@@ -82,16 +82,21 @@ def densify(counts: DataFrame, start, end) -> DataFrame:
     """Attach counts to the zone x hour grid; hours without events become 0, never NULL.
 
     ``counts`` must lie inside the range (as :func:`hourly_counts` output
-    does).  Zero rows for the whole grid are unioned with the counts and summed
-    per (zone, hour) after one shuffle by zone.  That single exchange already
-    clusters the panel by zone for the series windows that follow; its size is
-    zones x hours, so adaptive execution sizes its partitions from the real
-    panel (the zone list alone is tiny and would be coalesced into one task).
-    No broadcast of the counts is needed, whatever their size.
+    does).  Only the sparse counts are shuffled, by zone, into the session's
+    shuffle parallelism; the zone list is taken from that shuffled table, so
+    the grid (zones x hours rows) is generated after the shuffle, already
+    clustered by zone.  Zero rows and counts are then unioned (Spark keeps the
+    shared partitioning through the union) and summed per (zone, hour) with no
+    further exchange, and the series windows that follow reuse the same
+    clustering.  The grid itself never crosses the network.
     """
-    zeros = zone_hour_grid(counts, start, end).select(KEY, TS, F.lit(0).cast("bigint").alias(Y))
-    both = zeros.unionByName(counts.select(KEY, TS, F.col(Y).cast("bigint").alias(Y)))
-    return both.repartition(KEY).groupBy(KEY, TS).agg(F.sum(Y).alias(Y))
+    s, last = _last_hour(start, end)
+    n = max(1, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_zone = counts.select(KEY, TS, F.col(Y).cast("bigint").alias(Y)).repartition(n, KEY)
+    zeros = by_zone.select(KEY).distinct().select(
+        KEY, F.explode(hour_sequence(s, last)).alias(TS), F.lit(0).cast("bigint").alias(Y)
+    )
+    return zeros.unionByName(by_zone).groupBy(KEY, TS).agg(F.sum(Y).alias(Y))
 
 
 def dense_demand(events: DataFrame, start, end, time_col: str = EVENT_TIME) -> DataFrame:

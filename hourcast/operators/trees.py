@@ -23,8 +23,8 @@ LABEL = "label"
 # Tree settings; every one can be overridden through ``params``.
 DEFAULT_GBT = dict(
     maxDepth=6,
-    maxIter=30,
-    stepSize=0.2,
+    maxIter=20,
+    stepSize=0.3,
     subsamplingRate=1.0,
     seed=20240301,
     lossType="squared",
