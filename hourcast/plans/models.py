@@ -180,9 +180,11 @@ def holdout_evaluation_report(spark: SparkSession, data_dir: str, cfg: ForecastC
     """Train the joint model, score the holdout, and report WAPE against the weekly naive baseline.
 
     Stores the model, the scored holdout rows and the per-zone WAPE table.
+    A joint model this run already trained on the same stored features is
+    reused (training is deterministic for given rows and settings).
     """
     store = _store(spark, data_dir)
-    model = joint_model(spark, data_dir, cfg, refit=True)
+    model = joint_model(spark, data_dir, cfg)
     scored = store.write(trees.predict(model, holdout_features(spark, data_dir, cfg)), "scored_holdout")
     sums = store.write(metrics.series_error_sums(scored, PREDICTION), "zone_error_sums")
     store.write(metrics.wape_from_sums(sums), "wape_by_zone")

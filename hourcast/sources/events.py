@@ -119,16 +119,30 @@ class EventTable:
         return self.spark.read.option("basePath", self.path).parquet(*paths).select(*EVENT_COLUMNS)
 
 
-def batch_name_of_file(source_file_col, pattern: str = r"trips_(\d{4})-\d{2}") :
-    """The yearly batch of a monthly file name (``trips_2024-03.parquet`` -> ``2024``)."""
+def batch_name_of_file(source_file_col, pattern: str = r"^trips_(\d{4})-\d{2}"):
+    """The yearly batch of a monthly file name (``trips_2024-03.parquet`` -> ``2024``); '' if none."""
     return F.regexp_extract(source_file_col, pattern, 1)
 
 
+UNMATCHED_BATCH = "unmatched"
+
+
 def yearly_batches(trips: DataFrame) -> dict[str, DataFrame]:
     """Split trip rows into yearly batches by the year in their source file name.
 
     Only the list of batch names (one per year of files) reaches the driver.
+    Each batch is selected with a prefix test on the file name, which the
+    Parquet reader can push down and use to skip row groups of other files;
+    rows whose file name carries no year form a batch of their own, so no
+    row is lost.
     """
     year = batch_name_of_file(F.col("source_file"))
     names = [r[0] for r in trips.select(year.alias("y")).distinct().collect()]
-    return {n: normalize_events(trips.where(year == F.lit(n))) for n in sorted(names)}
+    out = {}
+    for n in sorted(names):
+        if n:
+            cond = F.col("source_file").startswith(f"trips_{n}-") & (year == F.lit(n))
+            out[n] = normalize_events(trips.where(cond))
+        else:
+            out[UNMATCHED_BATCH] = normalize_events(trips.where((year == F.lit("")) | F.col("source_file").isNull()))
+    return out
