@@ -10,7 +10,7 @@ from hourcast.operators import profiling, reports
 from hourcast.plans.common import DEFAULT, events, stored_feature_table
 from hourcast.sources import files
 from hourcast.sources.store import default_store
-from hourcast.sources.trips import TRIP_TIME, read_table
+from hourcast.sources.trips import EVENT_DATE, TRIP_TIME, normalize_events, read_table, with_event_date
 
 
 def monthly_trip_coverage(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
@@ -56,18 +56,25 @@ def duplicate_trip_report(spark: SparkSession, data_dir: str, cfg: ForecastConfi
 
 
 def validate_and_quarantine_trips(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Judge every trip row: kept, NULL zone or out of range; store kept rows and quarantine.
+    """Judge every trip row: kept, NULL zone or out of range; store both sides and count them.
 
-    The reason is computed once and the labelled rows are written as one
-    table partitioned by reason; the kept partition is the event table and
-    the others are the quarantine.  The report counts rows per file and reason
-    from the stored table.
+    Kept rows become a date-partitioned event table (two columns, the time
+    filter pushed into the scan); the other rows keep all their columns in a
+    quarantine table partitioned by reason.  The report counts rows per source
+    file and reason in one narrow scan, so every row is counted once.
     """
     trips = read_table(spark, data_dir, "trip_records")
-    judged = trips.withColumn("reason", profiling.quarantine_reason(cfg.start, cfg.end))
+    reason = profiling.quarantine_reason(cfg.start, cfg.end)
     store = default_store(spark, data_dir)
-    stored = store.write(judged, "validated_trips", partition_by=["reason"])
-    return stored.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    kept = with_event_date(normalize_events(trips.where(reason == F.lit("kept"))))
+    kept.write.mode("overwrite").partitionBy(EVENT_DATE).parquet(store.path("validated/events"))
+    dropped = trips.withColumn("reason", reason).where(F.col("reason") != F.lit("kept"))
+    dropped.write.mode("overwrite").partitionBy("reason").parquet(store.path("validated/quarantine"))
+    return (
+        trips.select("source_file", reason.alias("reason"))
+        .groupBy("source_file", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
 
 
 def audit_staged_files(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:

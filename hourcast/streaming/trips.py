@@ -75,14 +75,19 @@ class _CountsSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
-        updated = batch.select(KEY, TS, F.col(Y).cast("bigint").alias(Y))
-        if not self.table.has(name):
-            merged = incremental.replace_rows(self.table.read(), updated, [KEY, TS])
-            self.table.commit(merged, name)
-        # A replayed batch (stopped after its counts were stored) still runs
-        # the follow-up step, which is itself idempotent per batch.
-        if self.on_commit is not None:
-            self.on_commit(updated, batch_id)
+        # The batch feeds the merge and the follow-up step; keep it rather
+        # than recompute the micro-batch for each.
+        updated = batch.select(KEY, TS, F.col(Y).cast("bigint").alias(Y)).persist()
+        try:
+            if not self.table.has(name):
+                merged = incremental.replace_rows(self.table.read(), updated, [KEY, TS])
+                self.table.commit(merged, name)
+            # A replayed batch (stopped after its counts were stored) still
+            # runs the follow-up step, which is itself idempotent per batch.
+            if self.on_commit is not None:
+                self.on_commit(updated, batch_id)
+        finally:
+            updated.unpersist()
 
 
 def stream_hourly_counts(spark: SparkSession, source: str, store: Store, cfg: ForecastConfig, max_files_per_trigger=None) -> DataFrame:
