@@ -40,16 +40,16 @@ class SnapshotTable:
 
     def read(self) -> DataFrame | None:
         v = self.state()["version"]
-        return None if v == 0 else self.store.read(f"v={v}")
+        return None if v == 0 else self.store.spark.read.parquet(self.store.path(f"v={v}"))
 
     def commit(self, df: DataFrame, applied: str | list[str]) -> DataFrame:
         names = [applied] if isinstance(applied, str) else list(applied)
         st = self.state()
         v = st["version"] + 1
-        out = self.store.write(df, f"v={v}")
+        self.store.write_path(df, self.store.path(f"v={v}"))
         new = st["applied"] + [n for n in names if n not in st["applied"]]
         self.store.put_json("_state.json", {"version": v, "applied": new})
-        return out
+        return self.read()
 
 
 def add_counts(old: DataFrame | None, delta: DataFrame) -> DataFrame:

@@ -83,7 +83,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 class Store:
-    """A folder of named Parquet tables, models and JSON markers."""
+    """A folder of named tables, models and JSON markers.
+
+    A table is kept as numbered versions (``<name>/v=<n>``) with a pointer
+    (``<name>/_current.json``) written after the version is complete.  A
+    write never touches the files an earlier version's readers are scanning,
+    so a DataFrame that was read before a rebuild still works; the next read
+    sees the new version.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -92,19 +99,35 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def version(self, name: str) -> int:
+        current = self.get_json(f"{name}/_current.json")
+        return 0 if current is None else int(current["version"])
+
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name) + "/_SUCCESS")
+        return self.version(name) > 0
+
+    def _version_path(self, name: str, v: int) -> str:
+        return f"{self.path(name)}/v={v:06d}"
 
     def write(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the stored table read back."""
+        """Replace table ``name`` with ``df`` (as a new version) and return it read back."""
+        v = self.version(name) + 1
+        self.write_path(df, self._version_path(name, v), partition_by)
+        self.put_json(f"{name}/_current.json", {"version": v})
+        return self.read(name)
+
+    def write_path(self, df: DataFrame, path: str, partition_by=None) -> None:
+        """Write ``df`` as Parquet at ``path``, replacing what a stopped attempt left there."""
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+        writer.parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        v = self.version(name)
+        if v == 0:
+            raise FileNotFoundError(f"no stored table {name!r} in {self.root}")
+        return self.spark.read.parquet(self._version_path(name, v))
 
     def put_json(self, name: str, value) -> None:
         write_text(self.spark, self.path(name), json.dumps(value, sort_keys=True, default=str))
