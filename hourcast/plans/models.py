@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hourcast.config import FEATURE_COLUMNS, KEY, PREDICTION, TS, Y, ForecastConfig
 from hourcast.functions import ntz_literal
-from hourcast.operators import arima, metrics, splits, trees
+from hourcast.operators import arima, explain, metrics, splits, trees
 from hourcast.plans.common import DEFAULT, config_tag, stored_feature_table
 from hourcast.plans.evaluation import holdout_features, train_features
 from hourcast.sources.store import Store, default_store, path_exists
@@ -91,13 +91,15 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str, cfg: ForecastConfig =
 
 
 def gbt_feature_importance(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """How much each feature of the stored single-zone tree contributes, ranked.
-
-    ``importance`` is MLlib's split-gain importance read off the fitted trees
-    (a model is a driver-side object).  ``holdout_mae_increase`` is how much
-    the specialist's holdout MAE grows when that feature is replaced by its
-    training mean: one copy of the holdout rows per feature is scored in a
-    single job and the errors are aggregated per copy.
+    """How much each feature of the stored single-zone tree contributes to its predictions, ranked.
+
+    - ``importance``: MLlib's split-gain importance, read off the fitted trees.
+    - ``mean_abs_contribution``: the mean absolute path attribution of the
+      feature over the zone's holdout rows (bias plus attributions equals
+      each prediction).
+    - ``holdout_mae_increase``: how much holdout MAE grows when the feature
+      is replaced by its training mean; one copy of the holdout rows per
+      feature is scored in a single job.
     """
     zone = cfg.specialist_zone
     model = zone_model(spark, data_dir, cfg)
@@ -116,11 +118,14 @@ def gbt_feature_importance(spark: SparkSession, data_dir: str, cfg: ForecastConf
     # One row per copy (features + 1), so a global window is cheap here.
     base = F.max(F.when(F.col("_feature").isNull(), F.col("mae"))).over(Window.partitionBy())
     per_feature = mae.select("_feature", "mae", base.alias("base_mae")).where(F.col("_feature").isNotNull())
+    nodes = explain.tree_nodes(spark, model, _store(spark, data_dir).path(f"models/zone_gbt_trees/{zone}"))
+    contrib = explain.mean_abs_contribution(explain.path_contributions(model, rows, nodes), names)
     imp = spark.createDataFrame(trees.feature_importance(model), "feature string, importance double")
-    out = imp.join(per_feature, imp["feature"] == per_feature["_feature"], "left")
+    out = imp.join(contrib, "feature", "left").join(per_feature, imp["feature"] == per_feature["_feature"], "left")
     return out.select(
         "feature",
         "importance",
+        "mean_abs_contribution",
         (F.col("mae") - F.col("base_mae")).alias("holdout_mae_increase"),
         F.row_number().over(Window.orderBy(F.desc("importance"), "feature")).cast("bigint").alias("rank"),
     )

@@ -150,3 +150,23 @@ def test_arima_job_gives_horizon_rows_per_zone(spark):
     assert counts == {"a": 168, "b": 168, "c": 168}
     first = fc.where("pickup_location_id = 'b' AND horizon_step = 1").first()
     assert first.spine_hour == start + timedelta(hours=24 * 21) and first.arima_forecast == pytest.approx(4.0)
+
+
+def test_path_contributions_add_up_to_the_prediction(spark, seasonal, scratch):
+    from hourcast.operators import explain
+
+    model = seasonal["model"]
+    nodes = explain.tree_nodes(spark, model, f"{scratch}/trees")
+    rows = seasonal["hold"].limit(2000)
+    contrib = explain.path_contributions(model, rows, nodes, keep=("pickup_location_id", "spine_hour"))
+    scored = trees.predict(model, rows).select("pickup_location_id", "spine_hour", PREDICTION)
+    both = contrib.join(scored, ["pickup_location_id", "spine_hour"])
+    got = both.select(
+        F.max(F.abs(F.col("prediction") - F.col(PREDICTION))).alias("gap"),
+        F.max(F.abs(F.col("bias") + F.aggregate("contributions", F.lit(0.0), lambda a, b: a + b) - F.col(PREDICTION))).alias("sum_gap"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    assert got.n == rows.count()
+    assert got.gap < 1e-9 and got.sum_gap < 1e-9
+    summary = {r.feature: r.mean_abs_contribution for r in explain.mean_abs_contribution(contrib, trees.feature_names(model)).collect()}
+    assert set(summary) == set(trees.feature_names(model)) and all(v >= 0 for v in summary.values())
