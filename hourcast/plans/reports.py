@@ -67,7 +67,9 @@ def validate_and_quarantine_trips(spark: SparkSession, data_dir: str, cfg: Forec
     reason = profiling.quarantine_reason(cfg.start, cfg.end)
     store = default_store(spark, data_dir)
     kept = with_event_date(normalize_events(trips.where(reason == F.lit("kept"))))
-    kept.write.mode("overwrite").partitionBy(EVENT_DATE).parquet(store.path("validated/events"))
+    kept.hint("rebalance", EVENT_DATE).write.mode("overwrite").partitionBy(EVENT_DATE).parquet(
+        store.path("validated/events")
+    )
     dropped = trips.withColumn("reason", reason).where(F.col("reason") != F.lit("kept"))
     dropped.write.mode("overwrite").partitionBy("reason").parquet(store.path("validated/quarantine"))
     return (

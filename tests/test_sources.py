@@ -24,6 +24,8 @@ def _write_trips(path, zone_type, fare_type, rows):
 
 
 def test_audit_reports_missing_partial_and_ok(spark, scratch):
+    # A staging folder made up for the test: one good file, one truncated, one
+    # empty, one retry fragment, and one expected month absent.
     folder = os.path.join(scratch, "staging")
     os.makedirs(folder)
     _write_trips(os.path.join(folder, "trips_2024-01.parquet"), pa.int64(), pa.float64(),
@@ -48,6 +50,7 @@ def test_expected_months_cross_the_year():
 
 
 def test_drift_between_batches(spark, scratch):
+    # Two made-up batch files whose zone and fare columns differ in type.
     a, b = os.path.join(scratch, "a.parquet"), os.path.join(scratch, "b.parquet")
     _write_trips(a, pa.int32(), pa.float64(), [(datetime(2023, 12, 31, 23), 7, 1.5), (datetime(2024, 1, 1), None, 2.0)])
     _write_trips(b, pa.int64(), pa.int64(), [(datetime(2024, 1, 2, 5), 142, 3), (datetime(2024, 1, 2, 5), 142, 3)])
