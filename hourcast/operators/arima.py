@@ -66,49 +66,59 @@ def _stable(coefs: np.ndarray, sign: float) -> bool:
     return bool(np.all(np.abs(roots) < 0.999))
 
 
-def _fit_arma(w: np.ndarray, intercept: bool):
-    """Best (p, q) by AICc on a common sample; returns a dict of the chosen model."""
+def _fit_arma(w: np.ndarray, intercept: bool, orders=None):
+    """Best (p, q) by AICc on a common sample; returns a dict of the chosen model.
+
+    ``orders`` limits the candidates (a single fixed (p, q) pair, for example).
+    """
+    orders = list(orders) if orders is not None else [(p, q) for p in range(MAX_P + 1) for q in range(MAX_Q + 1)]
+    max_p = max(p for p, _ in orders)
+    max_q = max(q for _, q in orders)
     n = len(w)
-    m = int(min(max(10, np.ceil(10 * np.log10(n))), n // 4))
+    m = int(min(max(10, np.ceil(10 * np.log10(n)), max_p + max_q), n // 4))
     # Stage 1: a long autoregression gives estimates of the innovations.
     rows1 = np.arange(m, n)
     x1 = np.column_stack([np.ones(len(rows1))] + _lags(w, rows1, m))
     coef1, *_ = np.linalg.lstsq(x1, w[rows1], rcond=None)
     innov = np.zeros(n)
     innov[rows1] = w[rows1] - x1 @ coef1
-    start = max(m + MAX_Q, MAX_P)
+    start = max(m + max_q, max_p)
     rows = np.arange(start, n)
     target = w[rows]
     best = None
-    for p in range(MAX_P + 1):
-        for q in range(MAX_Q + 1):
-            cols = ([np.ones(len(rows))] if intercept else []) + _lags(w, rows, p) + _lags(innov, rows, q)
-            if cols:
-                x = np.column_stack(cols)
-                coef, *_ = np.linalg.lstsq(x, target, rcond=None)
-                resid = target - x @ coef
-            else:
-                coef, resid = np.zeros(0), target.copy()
-            i0 = 1 if intercept else 0
-            c = float(coef[0]) if intercept else 0.0
-            phi, theta = coef[i0:i0 + p], coef[i0 + p:i0 + p + q]
-            if not (_stable(phi, -1.0) and _stable(theta, 1.0)):
-                continue
-            n_eff = len(resid)
-            sigma2 = float(resid @ resid / n_eff)
-            k = p + q + i0 + 1
-            if sigma2 <= 0 or n_eff - k - 1 <= 0:
-                continue
-            loglik = -0.5 * n_eff * (np.log(2 * np.pi * sigma2) + 1)
-            aicc = -2 * loglik + 2 * k + 2 * k * (k + 1) / (n_eff - k - 1)
-            if best is None or aicc < best["aicc"]:
-                best = dict(p=p, q=q, intercept=c, ar=[float(v) for v in phi], ma=[float(v) for v in theta],
-                            sigma2=sigma2, aicc=float(aicc), resid=resid)
+    for p, q in orders:
+        cols = ([np.ones(len(rows))] if intercept else []) + _lags(w, rows, p) + _lags(innov, rows, q)
+        if cols:
+            x = np.column_stack(cols)
+            coef, *_ = np.linalg.lstsq(x, target, rcond=None)
+            resid = target - x @ coef
+        else:
+            coef, resid = np.zeros(0), target.copy()
+        i0 = 1 if intercept else 0
+        c = float(coef[0]) if intercept else 0.0
+        phi, theta = coef[i0:i0 + p], coef[i0 + p:i0 + p + q]
+        if not (_stable(phi, -1.0) and _stable(theta, 1.0)):
+            continue
+        n_eff = len(resid)
+        sigma2 = float(resid @ resid / n_eff)
+        k = p + q + i0 + 1
+        if sigma2 <= 0 or n_eff - k - 1 <= 0:
+            continue
+        loglik = -0.5 * n_eff * (np.log(2 * np.pi * sigma2) + 1)
+        aicc = -2 * loglik + 2 * k + 2 * k * (k + 1) / (n_eff - k - 1)
+        if best is None or aicc < best["aicc"]:
+            best = dict(p=p, q=q, intercept=c, ar=[float(v) for v in phi], ma=[float(v) for v in theta],
+                        sigma2=sigma2, aicc=float(aicc), resid=resid)
     return best
 
 
-def fit_series(y: np.ndarray) -> dict:
-    """Fit one series (values in time order); see the module notes."""
+def fit_series(y: np.ndarray, order: tuple[int, int, int] | None = None, seasons=(24, 168)) -> dict:
+    """Fit one series (values in time order); see the module notes.
+
+    ``order`` fixes (p, d, q) instead of choosing it; ``seasons`` are the
+    candidate seasonal periods in hours, the longest one with two full cycles
+    in the series is removed as a profile.
+    """
     y = np.asarray(y, dtype=float)
     n = len(y)
     base = dict(status="ok", p=0, d=0, q=0, seasonal_periods=[], intercept=float(y.mean()) if n else 0.0,
@@ -118,15 +128,24 @@ def fit_series(y: np.ndarray) -> dict:
         return {**base, "status": "too_short", "last_values": [base["intercept"]]}
     if np.ptp(y) == 0:
         return {**base, "status": "constant", "sigma2": 0.0}
-    period, periods = (168, [24, 168]) if n >= 2 * 168 else (24, [24])
-    phase = np.arange(n) % period
-    sums = np.bincount(phase, weights=y, minlength=period)
-    counts = np.bincount(phase, minlength=period)
-    profile = sums / np.maximum(counts, 1)
-    z = y - profile[phase]
-    d = 1 if kpss_level(z) > KPSS_CRITICAL_5PCT else 0
-    w = np.diff(z) if d else z
-    best = _fit_arma(w, intercept=(d == 0))
+    periods = sorted(p for p in seasons if n >= 2 * p)
+    if periods:
+        period = periods[-1]
+        phase = np.arange(n) % period
+        sums = np.bincount(phase, weights=y, minlength=period)
+        profile = sums / np.maximum(np.bincount(phase, minlength=period), 1)
+        z = y - profile[phase]
+    else:
+        period, profile, z = 1, np.zeros(1), y.copy()
+    if order is None:
+        d = 1 if kpss_level(z) > KPSS_CRITICAL_5PCT else 0
+        candidates = None
+    else:
+        if int(order[1]) not in (0, 1):
+            raise ValueError("differencing order d must be 0 or 1")
+        d, candidates = int(order[1]), [(int(order[0]), int(order[2]))]
+    w = np.diff(z, n=d) if d else z
+    best = _fit_arma(w, intercept=(d == 0), orders=candidates)
     if best is None:
         resid = w - (w.mean() if d == 0 else 0.0)
         best = dict(p=0, q=0, intercept=float(w.mean()) if d == 0 else 0.0, ar=[], ma=[],
@@ -137,7 +156,7 @@ def fit_series(y: np.ndarray) -> dict:
         ar=best["ar"], ma=best["ma"], sigma2=best["sigma2"], aicc=best["aicc"], n_obs=n,
         last_values=[float(v) for v in z[len(z) - (p + d):]] if p + d else [float(z[-1])],
         last_residuals=[float(v) for v in best["resid"][len(best["resid"]) - q:]] if q else [],
-        profile=[float(v) for v in profile], next_phase=int(n % period),
+        profile=[float(v) for v in profile] if periods else [], next_phase=int(n % period),
     )
 
 
@@ -176,10 +195,10 @@ def forecast_series(model: dict, horizon: int) -> np.ndarray:
     return out + season
 
 
-def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def fit_group(pdf: pd.DataFrame, order=None, seasons=(24, 168)) -> pd.DataFrame:
     """``applyInPandas`` body: one zone's (key, ts, y) rows to one model row."""
     pdf = pdf.sort_values(TS)
-    model = fit_series(pdf[Y].to_numpy(dtype=float))
+    model = fit_series(pdf[Y].to_numpy(dtype=float), order, seasons)
     model[KEY] = pdf[KEY].iloc[0]
     model["train_end"] = pdf[TS].iloc[-1]
     cols = [f.split(" ")[0] for f in MODEL_SCHEMA.split(", ")]
@@ -207,12 +226,17 @@ def forecast_batches(horizon: int):
     return run
 
 
-def fit_arima(panel, key: str = KEY):
-    """One model row per series of a (key, ts, y) panel."""
+def fit_arima(panel, order: tuple[int, int, int] | None = None, seasons=(24, 168), key: str = KEY):
+    """One model row per series of a (key, ts, y) panel; ``order`` None chooses it per series."""
     from hourcast.session import ship_package
 
     ship_package(panel.sparkSession)
-    return panel.select(key, TS, Y).groupBy(key).applyInPandas(fit_group, MODEL_SCHEMA)
+    seasons = tuple(seasons)
+
+    def body(pdf: pd.DataFrame) -> pd.DataFrame:
+        return fit_group(pdf, order, seasons)
+
+    return panel.select(key, TS, Y).groupBy(key).applyInPandas(body, MODEL_SCHEMA)
 
 
 def forecast_arima(models, horizon: int = 168):

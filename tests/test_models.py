@@ -170,3 +170,21 @@ def test_path_contributions_add_up_to_the_prediction(spark, seasonal, scratch):
     assert got.gap < 1e-9 and got.sum_gap < 1e-9
     summary = {r.feature: r.mean_abs_contribution for r in explain.mean_abs_contribution(contrib, trees.feature_names(model)).collect()}
     assert set(summary) == set(trees.feature_names(model)) and all(v >= 0 for v in summary.values())
+
+
+def test_arima_fixed_order_and_no_season():
+    rng = np.random.default_rng(5)
+    n, x = 3000, np.zeros(3000)
+    e = rng.normal(size=n)
+    for t in range(2, n):
+        x[t] = 0.5 * x[t - 1] + 0.3 * x[t - 2] + e[t]
+    m = arima.fit_series(x + 50, order=(2, 0, 0), seasons=())
+    assert (m["p"], m["d"], m["q"]) == (2, 0, 0) and m["seasonal_periods"] == []
+    assert abs(m["ar"][0] - 0.5) < 0.08 and abs(m["ar"][1] - 0.3) < 0.08
+    # Far ahead, a stationary forecast returns to the series mean.
+    assert abs(arima.forecast_series(m, 500)[-1] - (x + 50).mean()) < 1.0
+    walk = np.cumsum(rng.normal(size=800))
+    m = arima.fit_series(walk, order=(2, 1, 0))
+    assert (m["p"], m["d"], m["q"]) == (2, 1, 0)
+    with pytest.raises(ValueError):
+        arima.fit_series(walk, order=(0, 2, 0))
