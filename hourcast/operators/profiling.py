@@ -5,17 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.config import KEY
-from hourcast.functions import ntz_literal
+from hourcast.config import KEY, parse_ts
+from hourcast.functions import date_literal, ntz_literal
 from hourcast.operators.panel import scan_time_range
-from hourcast.sources.trips import EVENT_TIME, TRIP_TIME, TRIP_ZONE
+from hourcast.sources.trips import EVENT_DATE, EVENT_TIME, TRIP_TIME, TRIP_ZONE
 
 
 def monthly_coverage(events: DataFrame, start, time_col: str = EVENT_TIME) -> DataFrame:
-    """Events per (year, month) from ``start`` on; no upper bound, NULL zones count."""
+    """Events per (year, month) from ``start`` on; no upper bound, NULL zones count.
+
+    On the date-partitioned event table the matching ``event_date`` bound is
+    added, so partitions before the start are not read.
+    """
     t = F.col(time_col)
+    cond = t >= ntz_literal(start)
+    if EVENT_DATE in events.columns:
+        cond = (F.col(EVENT_DATE) >= date_literal(parse_ts(start).date())) & cond
     return (
-        events.where(t >= ntz_literal(start))
+        events.where(cond)
         .groupBy(F.year(t).cast("bigint").alias("yr"), F.month(t).cast("bigint").alias("mo"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )

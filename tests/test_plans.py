@@ -38,3 +38,11 @@ def test_feature_plan_has_one_window_and_no_python(spark):
     assert not re.search(r"(BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas)", plan)
     # The counts were checkpointed once, so the raw trips are not scanned again.
     assert "trip_records" not in plan
+
+
+def test_coverage_on_the_event_table_prunes_early_dates(spark):
+    from hourcast.operators.profiling import monthly_coverage
+
+    ev = ingest.stored_events(spark, data_dir("sf0.001"))
+    plan = _plan(monthly_coverage(ev, common.DEFAULT.start))
+    assert re.search(r"PartitionFilters: \[.*event_date", plan), plan
