@@ -4,6 +4,8 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hourcast.config import FEATURE_TABLE_COLUMNS, ForecastConfig
@@ -81,3 +83,49 @@ def test_session_time_zone_and_partitioning_change_nothing(spark):
     # The clock change leaves no gap: every wall-clock hour of 10 March is present.
     hours = {k[1] for k in a if k[1].date() == datetime(2024, 3, 10).date()}
     assert len(hours) == 24
+
+
+def _brute_force(events, start, hours, windows, lags):
+    """Counts, lags and trailing means computed directly from the event list."""
+    zones = sorted({z for _, z in events if z is not None})
+    out = {}
+    for z in zones:
+        y = [0] * hours
+        for t, zz in events:
+            if zz == z:
+                y[int((t - start).total_seconds() // 3600)] += 1
+        for i in range(hours):
+            row = [y[i]]
+            row += [y[i - n] if i - n >= 0 else None for n in lags]
+            for n, _ in windows:
+                prev = y[max(0, i - n):i]
+                row.append(sum(prev) / len(prev) if prev else None)
+            out[(z, start + timedelta(hours=i))] = tuple(row)
+    return out
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 71), st.integers(0, 3599), st.sampled_from(["a", "b", "10", None])),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_lags_and_rolling_means_match_brute_force(spark, draws):
+    from hourcast.operators.features import lag_columns, with_rolling_means
+
+    start = datetime(2024, 3, 9)
+    events = [(start + timedelta(hours=h, seconds=s), z) for h, s, z in draws]
+    df = spark.createDataFrame(events, "pickup_datetime timestamp_ntz, pickup_location_id string")
+    windows, lags = ((3, "m3"), (24, "m24")), (1, 5)
+    dense = dense_demand(df, start, start + timedelta(hours=72))
+    got = with_rolling_means(dense, windows, extra=lag_columns(lags))
+    table = {(r.pickup_location_id, r.spine_hour): (r.pickup_count, r.lag_1h, r.lag_5h, r.m3, r.m24) for r in got.collect()}
+    expected = _brute_force(events, start, 72, windows, lags)
+    assert table.keys() == expected.keys()
+    for k, row in expected.items():
+        g = table[k]
+        assert g[:3] == row[:3]
+        for a, b in zip(g[3:], row[3:]):
+            assert (a is None and b is None) or abs(a - b) < 1e-12
