@@ -188,3 +188,16 @@ def test_arima_fixed_order_and_no_season():
     assert (m["p"], m["d"], m["q"]) == (2, 1, 0)
     with pytest.raises(ValueError):
         arima.fit_series(walk, order=(0, 2, 0))
+
+
+def test_error_metrics_agree_with_mllib_evaluator(seasonal):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    from hourcast.operators.metrics import error_metrics
+
+    scored = trees.predict(seasonal["model"], seasonal["hold"]).withColumn("label", F.col("pickup_count").cast("double"))
+    ours = error_metrics(scored, PREDICTION).first()
+    ev = RegressionEvaluator(labelCol="label", predictionCol=PREDICTION)
+    assert ours.mean_absolute_error == pytest.approx(ev.setMetricName("mae").evaluate(scored), rel=1e-9)
+    assert ours.mean_squared_error == pytest.approx(ev.setMetricName("mse").evaluate(scored), rel=1e-9)
+    assert ours.root_mean_squared_error == pytest.approx(ev.setMetricName("rmse").evaluate(scored), rel=1e-9)
