@@ -71,15 +71,11 @@ class EventTable:
         if self.batch_done(name, fp):
             return False
         rows = with_event_date(events.select(EVENT_TIME, KEY))
-        # Rebalancing by date keeps the files per date partition few, while
-        # adaptive execution splits a date that holds a large share of rows
-        # over several tasks instead of sending it to one.
-        (
-            rows.hint("rebalance", EVENT_DATE)
-            .write.mode("overwrite")
-            .partitionBy(EVENT_DATE)
-            .parquet(self.batch_path(name))
-        )
+        # No shuffle before the write: each scan task writes its own rows under
+        # their dates.  Source files are ordered by time, so a task touches few
+        # dates, and a date holding a large share of all rows is spread over
+        # every task that reads it rather than gathered into one.
+        rows.write.mode("overwrite").partitionBy(EVENT_DATE).parquet(self.batch_path(name))
         write_text(self.spark, self._marker(name), json.dumps({"fingerprint": fp}))
         return True
 
