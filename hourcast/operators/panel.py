@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hourcast.config import KEY, TS, Y, parse_ts
 from hourcast.functions import date_literal, hour_floor, hour_sequence, ntz_literal
+from hourcast.sources.store import shared_dir
 from hourcast.sources.trips import EVENT_DATE, EVENT_TIME
 
 
@@ -106,5 +107,6 @@ def dense_demand(events: DataFrame, start, end, time_col: str = EVENT_TIME) -> D
     (written once to the checkpoint folder) and the raw events are scanned a
     single time; the counts are far smaller than the events.
     """
+    shared_dir(events.sparkSession)
     counts = hourly_counts(events, start, end, time_col).checkpoint(eager=True)
     return densify(counts, start, end)
