@@ -26,6 +26,16 @@ def holdout_rows(split: DataFrame) -> DataFrame:
     return split.where(F.col("split") == "holdout").drop("split")
 
 
+def warm_train(features: DataFrame, cutoff, warm_col: str = "lag_168h") -> DataFrame:
+    """The 'train' rows of :func:`holdout_split`, selected with predicates the Parquet scan can push down."""
+    return features.where(F.col(warm_col).isNotNull() & (F.col(TS) < ntz_literal(cutoff)))
+
+
+def warm_holdout(features: DataFrame, cutoff, warm_col: str = "lag_168h") -> DataFrame:
+    """The 'holdout' rows of :func:`holdout_split`, selected with predicates the Parquet scan can push down."""
+    return features.where(F.col(warm_col).isNotNull() & (F.col(TS) >= ntz_literal(cutoff)))
+
+
 def validation_cutoff(train: DataFrame, fraction: float = 0.1):
     """The first hour at which the running share of training rows reaches 1 - fraction.
 

@@ -28,11 +28,13 @@ def split_rows(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT
 
 
 def holdout_features(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    return splits.holdout_rows(split_rows(spark, data_dir, cfg))
+    """Warm feature rows at or after the cutoff (the time filter reaches the Parquet scan)."""
+    return splits.warm_holdout(stored_feature_table(spark, data_dir, cfg), cfg.cutoff)
 
 
 def train_features(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    return splits.train_rows(split_rows(spark, data_dir, cfg))
+    """Warm feature rows before the cutoff."""
+    return splits.warm_train(stored_feature_table(spark, data_dir, cfg), cfg.cutoff)
 
 
 def holdout_split(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:

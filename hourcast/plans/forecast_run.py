@@ -77,15 +77,13 @@ def run_forecast(spark: SparkSession, data_dir: str, store: Store, cfg: Forecast
         ft = store.write(feature_frame_from_events(ev, calendar(spark, data_dir), cfg), "feature_table")
         store.write(feature_table_invariants(spark, data_dir, cfg, ft=ft, events_df=ev), "feature_checks")
 
-    def split():
-        return splits.holdout_split(store.read("feature_table"), cfg.cutoff)
-
     def train():
-        rows = splits.sequential_validation_split(splits.train_rows(split()), cfg.validation_fraction)
+        rows = splits.sequential_validation_split(splits.warm_train(store.read("feature_table"), cfg.cutoff), cfg.validation_fraction)
         trees.save_model(trees.fit_joint_gbt(rows, cfg.gbt_params), model_path)
 
     def score():
-        scored = store.write(trees.predict(trees.load_model(model_path), splits.holdout_rows(split())), "scored_holdout")
+        hold = splits.warm_holdout(store.read("feature_table"), cfg.cutoff)
+        scored = store.write(trees.predict(trees.load_model(model_path), hold), "scored_holdout")
         store.write(scored.select("pickup_location_id", "spine_hour", "pickup_count", PREDICTION), "forecast_table")
 
     def evaluate():

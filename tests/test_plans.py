@@ -46,3 +46,11 @@ def test_coverage_on_the_event_table_prunes_early_dates(spark):
     ev = ingest.stored_events(spark, data_dir("sf0.001"))
     plan = _plan(monthly_coverage(ev, common.DEFAULT.start))
     assert re.search(r"PartitionFilters: \[.*event_date", plan), plan
+
+
+def test_holdout_reads_push_the_cutoff_into_the_scan(spark):
+    from hourcast.plans import evaluation
+
+    plan = _plan(evaluation.wape_by_zone(spark, data_dir("sf0.001")))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(spine_hour", plan), plan
+    assert "ReadSchema: struct<pickup_location_id:string,spine_hour:timestamp_ntz,pickup_count:bigint,lag_168h:bigint,roll_mean_7d:double>" in plan
