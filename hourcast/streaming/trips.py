@@ -5,6 +5,11 @@ its progress in a checkpoint folder, so a restart neither loses nor repeats
 rows.  Nothing is dropped for lateness: there is no watermark, and the only
 state is one running count per (zone, hour) or (year, month), bounded by the
 configured range and the calendar rather than by the event volume.
+
+By default a job processes the files that have landed and stops (a
+scheduled run), returning the stored table.  With ``processing_time`` (for
+example ``"1 minute"``) it keeps running with that trigger and returns the
+``StreamingQuery``; the stored table is read with the same functions.
 """
 
 from __future__ import annotations
@@ -32,15 +37,20 @@ def read_trip_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return normalize_events(reader.parquet(source))
 
 
-def _run(writer, available_now: bool = True):
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+def _run(writer, processing_time: str | None = None):
+    """Process what has landed and stop; or, with ``processing_time``, keep running and return the query."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return query
+    return None
 
 
-def stream_ingest(spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files_per_trigger=None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, max_files_per_trigger=None, processing_time=None
+):
     """Append landing trips to the date-partitioned event table; exactly once.
 
     The Parquet file sink records each committed micro-batch in its own log,
@@ -54,7 +64,9 @@ def stream_ingest(spark: SparkSession, source: str, table_path: str, checkpoint:
         .partitionBy("event_date")
         .outputMode("append")
     )
-    _run(writer)
+    query = _run(writer, processing_time)
+    if query is not None:
+        return query
     return spark.read.parquet(table_path).select("pickup_datetime", KEY, "event_date")
 
 
@@ -90,7 +102,9 @@ class _CountsSink:
             updated.unpersist()
 
 
-def stream_hourly_counts(spark: SparkSession, source: str, store: Store, cfg: ForecastConfig, max_files_per_trigger=None) -> DataFrame:
+def stream_hourly_counts(
+    spark: SparkSession, source: str, store: Store, cfg: ForecastConfig, max_files_per_trigger=None, processing_time=None
+):
     """Keep zone-hour counts current; each micro-batch merges the totals it changed.
 
     Update mode emits the new running total of every (zone, hour) a batch
@@ -101,11 +115,13 @@ def stream_hourly_counts(spark: SparkSession, source: str, store: Store, cfg: Fo
     writer = counts.writeStream.outputMode("update").foreachBatch(sink).option(
         "checkpointLocation", store.path("_checkpoints/counts")
     )
-    _run(writer)
-    return sink.table.read()
+    query = _run(writer, processing_time)
+    return query if query is not None else sink.table.read()
 
 
-def stream_monthly_coverage(spark: SparkSession, source: str, store: Store, cfg: ForecastConfig, max_files_per_trigger=None) -> DataFrame:
+def stream_monthly_coverage(
+    spark: SparkSession, source: str, store: Store, cfg: ForecastConfig, max_files_per_trigger=None, processing_time=None
+):
     """Keep trips per (year, month) current; the whole small result is replaced per batch."""
     cov = monthly_coverage(read_trip_stream(spark, source, max_files_per_trigger), cfg.start)
     table = incremental.SnapshotTable(store.sub("coverage"))
@@ -118,13 +134,19 @@ def stream_monthly_coverage(spark: SparkSession, source: str, store: Store, cfg:
     writer = cov.writeStream.outputMode("complete").foreachBatch(sink).option(
         "checkpointLocation", store.path("_checkpoints/coverage")
     )
-    _run(writer)
-    return table.read()
+    query = _run(writer, processing_time)
+    return query if query is not None else table.read()
 
 
 def stream_feature_table(
-    spark: SparkSession, source: str, store: Store, flags: DataFrame, cfg: ForecastConfig, max_files_per_trigger=None
-) -> DataFrame:
+    spark: SparkSession,
+    source: str,
+    store: Store,
+    flags: DataFrame,
+    cfg: ForecastConfig,
+    max_files_per_trigger=None,
+    processing_time=None,
+):
     """Keep the stored feature table current while trips stream in.
 
     After each batch's counts are merged, only the zones that batch touched
@@ -149,7 +171,9 @@ def stream_feature_table(
     writer = counts.writeStream.outputMode("update").foreachBatch(sink).option(
         "checkpointLocation", store.path("_checkpoints/features")
     )
-    _run(writer)
+    query = _run(writer, processing_time)
+    if query is not None:
+        return query
     # A restart can find the counts already committed for a batch whose
     # feature rebuild did not finish; catch the features up to the counts.
     missing = [n for n in sink.table.state()["applied"] if not features.has(n)]

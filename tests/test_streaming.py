@@ -83,3 +83,25 @@ def test_stream_feature_table_matches_a_rebuild(spark, scratch):
     out = streams.stream_feature_table(spark, glob, store, flags, DEFAULT, max_files_per_trigger=1)
     events = normalize_events(read_table(spark, data_dir("sf0.001"), "trip_records"))
     assert _same(out, feature_frame_from_events(events, cal, DEFAULT))
+
+
+def test_counts_stream_can_keep_running(spark, scratch):
+    from hourcast.operators.incremental import SnapshotTable
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    parts = _parts()
+    _land(landing, 0, parts[0])
+    store = Store(spark, os.path.join(scratch, "store"))
+    query = streams.stream_hourly_counts(
+        spark, f"{landing}/trip_records*.parquet", store, DEFAULT, processing_time="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        _land(landing, 1, parts[1])
+        _land(landing, 2, parts[2])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    events = normalize_events(read_table(spark, data_dir("sf0.001"), "trip_records"))
+    assert _same(SnapshotTable(store.sub("counts")).read(), hourly_counts(events, DEFAULT.start, DEFAULT.end))
