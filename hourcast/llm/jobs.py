@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,11 @@ from hourcast.llm.decontaminate import find_matches
 from hourcast.llm.linededup import dedup_lines
 from hourcast.llm.mixing import mix_sources
 from hourcast.llm.quality import judge_quality
+from hourcast.llm.secrets import find_secrets
 from hourcast.llm.sharding import interleave
 from hourcast.llm.simhash import near_duplicates as simhash_groups
 from hourcast.llm.text import count_words, row_hash, scratch_dir, stored, table, text_or_empty
+from hourcast.llm.tokens import checksums, read_tokens, write_tokens
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +81,29 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     found = simhash_groups(docs, scratch_dir(spark, "simhash"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents and return what their files hold of each.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that the environment
+    variable TOKENIZER_DIR names.
+    """
+    path = scratch_dir(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_tokens(table(spark, data_dir, "documents"), path, tokenizer)
+    return read_tokens(spark, path).mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, by known form or by looking random."""
+    found = find_secrets(table(spark, data_dir, "documents"), scratch_dir(spark, "secrets"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

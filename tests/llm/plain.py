@@ -97,3 +97,16 @@ def components(ids, fingerprints, bits=3):
 
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def known_secrets(text):
+    """[(start, place of the kind, kind, end)] of the known credential forms, in order."""
+    text, found = text or "", []
+    assign = r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
+    for place, (kind, pattern, fits) in enumerate([
+        ("assign", re.compile(assign, re.I | re.A), lambda m: len(m[2]) >= 6),
+        ("access", re.compile(r"AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 20),
+        ("hex", re.compile(r"[0-9a-f]+"), lambda m: len(m[0]) >= 24),
+    ]):
+        found += [(m.start(), place, kind, m.end()) for m in pattern.finditer(text) if fits(m)]
+    return sorted(found)
