@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm.decontaminate import find_matches
+from hourcast.llm.hosts import Rule, judge_urls
 from hourcast.llm.linededup import dedup_lines
 from hourcast.llm.mixing import mix_sources
 from hourcast.llm.quality import judge_quality
@@ -15,7 +16,17 @@ from hourcast.llm.secrets import find_secrets
 from hourcast.llm.sharding import interleave
 from hourcast.llm.simhash import near_duplicates as simhash_groups
 from hourcast.llm.text import count_words, row_hash, scratch_dir, stored, table, text_or_empty
-from hourcast.llm.tokens import checksums, read_tokens, write_tokens
+from hourcast.llm.tokens import add_starts, checksums, read_tokens, write_tokens
+from hourcast.llm.warc import find_captures, index_captures, read_records, write_archives
+
+#: What is known of hosts before their links are followed.
+URL_RULES = [
+    Rule("org", "/", allow=True),
+    Rule("example.org", "/es/", allow=False),
+    Rule("example.org", "/en/1", allow=False),
+    Rule("com", "/fr/", allow=True),
+    Rule("com", "/de/", allow=False),
+]
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +103,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_dir(spark, "tokens")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_tokens(table(spark, data_dir, "documents"), path, tokenizer)
-    return read_tokens(spark, path).mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    sums = read_tokens(spark, path).mapInArrow(checksums, "doc_id long, n_tokens long, file string, row long, ids_crc32 long")
+    return add_starts(sums, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +119,19 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page's url is allowed, by a rule or by what its host is linked with."""
+    judged = judge_urls(table(spark, data_dir, "pages"), URL_RULES, scratch_dir(spark, "urls"))
+    verdict = F.when(F.col("allowed"), F.lit("allow")).otherwise(F.lit("block"))
+    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "trust", "distrust")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and return what their capture index leads to."""
+    pages, path = table(spark, data_dir, "pages"), scratch_dir(spark, "archive")
+    write_archives(pages, path)
+    index_captures(spark, path)
+    found = read_records(find_captures(pages.select("url"), path), path)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

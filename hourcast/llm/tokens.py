@@ -10,28 +10,39 @@ has the ids before each file, so no reader needs to add up the whole corpus.
 from __future__ import annotations
 
 import json
+import os
 import re
+import zlib
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.session import ship_package
 
-#: A piece starts at a space between two visible characters; a byte-level tokenizer never joins across it.
-PIECE = re.compile(r"(?<=\S)(?= \S)")
-#: Pieces kept with their ids by each worker, and the longest piece kept.
-CACHED_PIECES, CACHED_CHARS = 300_000, 48
-
-
-class PieceEncoder:
-    """Encodes texts with a tokenizer, remembering the ids of frequent pieces.
-
-    Pieces are used only where they can't change the result: with a byte-level
+# White space, letters and digits among the characters up to U+024F (Latin scripts).
+_SPACE, _LETTER, _DIGIT = r"\t-\r \x85\xa0", r"A-Za-zªµºÀ-ÖØ-öø-ɏ", r"0-9²³¹¼-¾"
+#: Where byte-level tokenizers split such a text; its parts are encoded one by one.
+LATIN_PARTS = re.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTER}]+| ?[{_DIGIT}]+| ?[^{_SPACE}{_LETTER}{_DIGIT}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+)
+BEYOND_LATIN = re.compile(r"[^\x00-\u024F]")
+#: In any other text, they split at least at a space between two visible characters.
+PARTS = re.compile(r"(?<=\S)(?= \S)")
+#: Parts kept with their ids by each worker, and the longest part kept.
+CACHED_PARTS, CACHED_CHARS = 250_000, 48
+#: Characters of text encoded at a time; a longer text is encoded by itself.
+SLICE_CHARS = 500_000
+
+
+class PartEncoder:
+    """Encodes texts with a tokenizer, remembering the ids of frequent parts.
+
+    Parts are used only where they can't change the result: with a byte-level
     pre-tokenizer that splits by its own pattern and no normalizer.  Other
     tokenizers get whole texts.
     """
@@ -42,52 +53,68 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         spec = json.loads(tokenizer_json)
         before = spec.get("pre_tokenizer") or {}
-        self.in_pieces = (
+        self.added = [t["content"] for t in spec.get("added_tokens", [])]
+        self.in_parts = (
             before.get("type") == "ByteLevel"
             and before.get("use_regex", True)
             and not before.get("add_prefix_space")
             and not spec.get("normalizer")
-            and not any(t.get("lstrip") or t.get("rstrip") or " " in t["content"] for t in spec.get("added_tokens", []))
         )
         self.known: dict[str, bytes] = {}
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of one text as little-endian 32-bit integers."""
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+    def parts(self, text: str) -> list[str]:
+        if not self.in_parts or any(token in text for token in self.added):
+            return [text]
+        return PARTS.split(text) if BEYOND_LATIN.search(text) else LATIN_PARTS.findall(text)
 
-    def encode(self, text: str) -> bytes:
-        if not self.in_pieces:
-            return self.ids([text])[0]
-        pieces = PIECE.split(text)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        split = [self.parts(t) for t in texts]
+        if len(self.known) > CACHED_PARTS:
+            self.known.clear()
         known = self.known
-        new = list({p for p in pieces if p not in known})
-        if not new:
-            return b"".join(map(known.__getitem__, pieces))
-        fresh = dict(zip(new, self.ids(new), strict=True))
-        out = b"".join([known[p] if p in known else fresh[p] for p in pieces])
-        if len(known) + len(fresh) > CACHED_PIECES:
-            known.clear()
-        known.update((p, i) for p, i in fresh.items() if len(p) <= CACHED_CHARS)
+        new = list({p for parts in split for p in parts if p not in known})
+        for start in range(0, len(new), 1000):
+            some = new[start : start + 1000]
+            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, encoded, strict=True))
+        out = [b"".join(map(known.__getitem__, parts)) for parts in split]
+        for p in new:
+            if len(p) > CACHED_CHARS:
+                del known[p]
         return out
 
 
-_ENCODERS: dict[int, PieceEncoder] = {}
+_ENCODERS: dict[int, PartEncoder] = {}
 
 
-def token_ids(tokenizer_json: str, end_id: int) -> Callable:
-    """A column function from a text to its token ids and ``end_id``."""
+def token_lists(tokenizer_json: str, end_id: int) -> Callable:
+    """A function from batches of (doc_id, text) to batches of (doc_id, n_tokens, tokens), with ``end_id`` at each end."""
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        import os
+    def slices(batch: pa.RecordBatch) -> Iterable[tuple[int, int]]:
+        start = chars = 0
+        for i, n in enumerate(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_pylist()):
+            if chars and chars + n > SLICE_CHARS:
+                yield start, i
+                start, chars = i, 0
+            chars += n + 1
+        yield start, batch.num_rows
 
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         key = hash(tokenizer_json)
         if key not in _ENCODERS:
-            _ENCODERS[key] = PieceEncoder(tokenizer_json)
+            _ENCODERS[key] = PartEncoder(tokenizer_json)
         end = np.array([end_id], "<u4").tobytes()
-        return pd.Series([np.frombuffer(_ENCODERS[key].encode(t or "") + end, "<i4") for t in texts])
+        for batch in batches:
+            for start, stop in slices(batch):
+                part = batch.slice(start, stop - start)
+                ids = [i + end for i in _ENCODERS[key].encode([t or "" for t in part.column(1).to_pylist()])]
+                counts = np.array([len(i) // 4 for i in ids], np.int32)
+                at = pa.array(np.concatenate([[0], counts.cumsum()]), pa.int32())
+                values = pa.Array.from_buffers(pa.int32(), int(counts.sum()), [None, pa.py_buffer(b"".join(ids))])
+                lists = pa.ListArray.from_arrays(at, values)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts), lists], ["doc_id", "n_tokens", "tokens"])
 
     return encode
 
@@ -109,11 +136,11 @@ def write_tokens(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    tokens = token_ids(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
+    encode = token_lists(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
     order = ["doc_id", F.xxhash64("text")]
-    encoded = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = encoded.select("doc_id", tokens("text").alias("tokens"))
-    encoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens").write.options(**{
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    kind = dict(docs.dtypes)["doc_id"]
+    ordered.mapInArrow(encode, f"doc_id {kind}, n_tokens int, tokens array<int>").write.options(**{
         "parquet.writer.version": "v2",
         "parquet.enable.dictionary": str(dictionary).lower(),
         "parquet.block.size": str(row_group_mb << 20),
@@ -121,30 +148,33 @@ def write_tokens(
     }).parquet(f"{path}/tokens")
     files = spark.read.parquet(f"{path}/tokens").groupBy(F.col("_metadata.file_name").alias("file")).agg(F.sum("n_tokens").alias("ids"))
     # One row a file; file names sort as the partitions they were written from.
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
     files.select("file", "ids", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start")).coalesce(1).write.parquet(f"{path}/files")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, tokens) from written files; start counts the ids of all documents before.
+    """(doc_id, n_tokens, file, row, tokens) from written files, without a shuffle.
 
     Columns that are not used are not read: without tokens, only ids and counts are.
     """
-    rows = spark.read.parquet(f"{path}/tokens").select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
-    files = spark.read.parquet(f"{path}/files").select(F.col("file").alias("of"), F.col("start").alias("file_start"))
-    counts = rows.select("doc_id", "n_tokens", "file", "row")
+    place = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")]
+    return spark.read.parquet(f"{path}/tokens").select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), *place, "tokens")
+
+
+def add_starts(rows: DataFrame, path: str) -> DataFrame:
+    """Add start, the ids of all documents before, to rows read by ``read_tokens``.
+
+    This sorts each file's rows, so take only the columns that are needed.
+    """
+    files = rows.sparkSession.read.parquet(f"{path}/files").select(F.col("file").alias("of"), F.col("start").alias("file_start"))
     inside = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(F.col("file").alias("in_file"), F.col("row").alias("at"), F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)).alias("before"))
-    starts = starts.join(files, F.col("in_file") == F.col("of"))
-    return rows.join(starts, (F.col("file") == F.col("in_file")) & (F.col("row") == F.col("at"))).select(
-        "doc_id", (F.col("file_start") + F.col("before")).alias("start"), F.col("n_tokens").cast("long").alias("n_tokens"), "tokens"
-    )
+    before = rows.withColumn("before", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
+    started = before.join(files, F.col("file") == F.col("of")).withColumn("start", F.col("file_start") + F.col("before"))
+    return started.select(*rows.columns, "start")
 
 
 def checksums(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
     """Replace the last column, lists of ids, by the CRC-32 of the ids as little-endian 32-bit integers."""
-    import zlib
-
     for batch in batches:
         lists = batch.column(batch.num_columns - 1)
         ids, at = lists.values.to_numpy(zero_copy_only=False).astype("<u4"), lists.offsets.to_numpy()
