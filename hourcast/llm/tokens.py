@@ -13,6 +13,7 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
@@ -33,6 +34,9 @@ LATIN_PARTS = re.compile(
 BEYOND_LATIN = re.compile(r"[^\x00-\u024F]")
 #: In any other text, they split at least at a space between two visible characters.
 PARTS = re.compile(r"(?<=\S)(?= \S)")
+# Byte-level vocabularies write each byte as one letter: printable ones as themselves, the others from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(0x100, 0x200), strict=False))
 #: Parts kept with their ids by each worker, and the longest part kept.
 CACHED_PARTS, CACHED_CHARS = 250_000, 48
 #: Characters of text encoded at a time; a longer text is encoded by itself.
@@ -62,26 +66,32 @@ class PartEncoder:
         )
         self.known: dict[str, bytes] = {}
 
-    def parts(self, text: str) -> list[str]:
+    def parts(self, text: str) -> tuple[list[str], bool]:
+        """The parts of a text, and whether the tokenizer's own splitting would leave each of them whole."""
         if not self.in_parts or any(token in text for token in self.added):
-            return [text]
-        return PARTS.split(text) if BEYOND_LATIN.search(text) else LATIN_PARTS.findall(text)
+            return [text], False
+        return (PARTS.split(text), False) if BEYOND_LATIN.search(text) else (LATIN_PARTS.findall(text), True)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         split = [self.parts(t) for t in texts]
         if len(self.known) > CACHED_PARTS:
             self.known.clear()
-        known = self.known
-        new = list({p for parts in split for p in parts if p not in known})
-        for start in range(0, len(new), 1000):
-            some = new[start : start + 1000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(some, encoded, strict=True))
-        out = [b"".join(map(known.__getitem__, parts)) for parts in split]
-        for p in new:
-            if len(p) > CACHED_CHARS:
-                del known[p]
+        known, tokenize, long = self.known, self.tokenizer.model.tokenize, []
+        for parts, whole in split:
+            for p in parts:
+                if p in known:
+                    continue
+                if whole:
+                    ids = [t.id for t in tokenize(p.encode().decode("latin-1").translate(BYTE_LETTERS))]
+                else:
+                    ids = self.tokenizer.encode(p, add_special_tokens=False).ids
+                known[p] = array("I", ids).tobytes()
+                if len(p) > CACHED_CHARS:
+                    long.append(p)
+        out = [b"".join(map(known.__getitem__, parts)) for parts, _ in split]
+        for p in long:
+            del known[p]
         return out
 
 
