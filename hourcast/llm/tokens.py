@@ -36,7 +36,16 @@ BEYOND_LATIN = re.compile(r"[^\x00-\u024F]")
 PARTS = re.compile(r"(?<=\S)(?= \S)")
 # Byte-level vocabularies write each byte as one letter: printable ones as themselves, the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-BYTE_LETTERS = dict(zip([b for b in range(256) if b not in _PRINTABLE], range(0x100, 0x200), strict=False))
+BYTE_LETTERS = {b: chr(0x100 + i) for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+def byte_letters(part: str) -> str:
+    """A part of a text as a byte-level vocabulary writes it."""
+    if part.isascii() and part.isprintable():
+        return part.replace(" ", BYTE_LETTERS[0x20])
+    return part.encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
 #: Parts kept with their ids by each worker, and the longest part kept.
 CACHED_PARTS, CACHED_CHARS = 250_000, 48
 #: Characters of text encoded at a time; a longer text is encoded by itself.
@@ -77,21 +86,16 @@ class PartEncoder:
         split = [self.parts(t) for t in texts]
         if len(self.known) > CACHED_PARTS:
             self.known.clear()
-        known, tokenize, long = self.known, self.tokenizer.model.tokenize, []
-        for parts, whole in split:
-            for p in parts:
-                if p in known:
-                    continue
-                if whole:
-                    ids = [t.id for t in tokenize(p.encode().decode("latin-1").translate(BYTE_LETTERS))]
-                else:
-                    ids = self.tokenizer.encode(p, add_special_tokens=False).ids
-                known[p] = array("I", ids).tobytes()
-                if len(p) > CACHED_CHARS:
-                    long.append(p)
+        known, tokenize = self.known, self.tokenizer.model.tokenize
+        single = list({p for parts, whole in split if whole for p in parts if p not in known})
+        found = [tokenize(written) for written in map(byte_letters, single)]
+        known.update(zip(single, [array("I", [t.id for t in tokens]).tobytes() for tokens in found], strict=True))
+        other = list({p for parts, whole in split if not whole for p in parts if p not in known})
+        known.update((p, array("I", self.tokenizer.encode(p, add_special_tokens=False).ids).tobytes()) for p in other)
         out = [b"".join(map(known.__getitem__, parts)) for parts, _ in split]
-        for p in long:
-            del known[p]
+        for p in single + other:
+            if len(p) > CACHED_CHARS:
+                del known[p]
         return out
 
 

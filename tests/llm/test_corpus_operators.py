@@ -66,7 +66,7 @@ def test_mixture_comes_near_its_targets(spark, make_docs, folder):
     assert mixed.columns == docs.columns
     words = {r[0]: r[1] for r in mixed.groupBy("source").agg(F.sum(count_words(F.col("text")))).collect()}
     for r in copies.select("source", "target").distinct().collect():
-        assert abs(words[r["source"]] - r["target"]) <= 20
+        assert abs(words[r["source"]] - r["target"]) <= 200  # half of the largest document
     assert mixed.groupBy("doc_id", "text").count().agg(F.max("count")).first()[0] <= 6
     again = mix_sources(units.repartition(5), f"{folder}/b", group_rows=100)
     assert again.exceptAll(copies).count() == 0
