@@ -28,15 +28,15 @@ def split_lines(text: Column) -> Column:
 
 
 def hash_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """One row per line that may be removed: doc_id, line number and the hash of its key.
+    """One row per line that may be removed: doc_id, the text's hash, line number and the hash of its key.
 
     The key is the line without white space at its ends and with A-Z in lower
     case.  Lines whose key is shorter than ``min_chars`` are never removed.
     """
-    lines = docs.select("doc_id", F.posexplode(split_lines(F.col("text"))).alias("line_no", "line"))
-    keyed = lines.select("doc_id", "line_no", ascii_lower(F.btrim("line", F.lit(SPACE))).alias("key"))
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(split_lines(F.col("text"))).alias("line_no", "line"))
+    keyed = lines.select("doc_id", "text_hash", "line_no", ascii_lower(F.btrim("line", F.lit(SPACE))).alias("key"))
     return keyed.where(F.length("key") >= min_chars).select(
-        "doc_id", "line_no", F.xxhash64("key").alias(KEY[0]), F.xxhash64(F.lit(1), "key").alias(KEY[1])
+        "doc_id", "text_hash", "line_no", F.xxhash64("key").alias(KEY[0]), F.xxhash64(F.lit(1), "key").alias(KEY[1])
     )
 
 
@@ -92,13 +92,14 @@ class LineRuns:
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``docs`` without the given (doc_id, line_no) lines, plus n_lines and n_dropped.
+    """``docs`` without the given (doc_id, text_hash, line_no) lines, plus n_lines and n_dropped.
 
     Input columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
-    gone = lines.groupBy(F.col("doc_id").alias("gone_doc")).agg(F.collect_set("line_no").alias("gone_lines"))
+    gone = lines.groupBy(F.col("doc_id").alias("gone_doc"), F.col("text_hash").alias("gone_text")).agg(F.collect_set("line_no").alias("gone_lines"))
     packed = docs.select("doc_id", "text", F.struct("*").alias("doc"))
-    joined = packed.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_doc")), "left")
+    same = F.col("doc_id").eqNullSafe(F.col("gone_doc")) & (F.xxhash64("text") == F.col("gone_text"))
+    joined = packed.join(gone, same, "left")
     joined = joined.withColumn("lines", split_lines(F.col("text")))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone_lines")
     kept = F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")

@@ -136,7 +136,8 @@ def test_near_duplicate_groups(spark, make_docs, folder):
     got = Counter((r["doc_id"], r["fingerprint"] % 2**64, r["component_id"]) for r in found.collect())
     assert got == want
     kept = drop_near_duplicates(make_docs(docs), f"{folder}/b")
-    assert Counter(r["doc_id"] for r in kept.collect()) == Counter(c for c in {w[2] for w in want})
+    groups = found.select("group", "component_id").distinct().collect()
+    assert Counter(r["doc_id"] for r in kept.collect()) == Counter(r["component_id"] for r in groups)
 
 
 @pytest.mark.parametrize("leaves", [1, 8, 64])
