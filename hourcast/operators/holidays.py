@@ -30,14 +30,11 @@ def holiday_days(calendar: DataFrame, region: str = "US") -> DataFrame:
 
 
 def _window_dates(calendar: DataFrame, region: str) -> DataFrame:
-    # Negative day counts are treated as 0: the holiday is still its own window.
-    pre = F.greatest(F.coalesce(F.col("preholiday_days"), F.lit(0)), F.lit(0)).cast("int")
-    post = F.greatest(F.coalesce(F.col("postholiday_days"), F.lit(0)), F.lit(0)).cast("int")
-    return region_rows(calendar, region).select(
-        F.explode(
-            F.sequence(F.date_sub(F.col("primary_date"), pre), F.date_add(F.col("primary_date"), post))
-        ).alias("window_date")
-    )
+    # Missing counts are 0; a negative count moves that end past the holiday, and a window that ends before it starts has no dates.
+    first = F.date_sub(F.col("primary_date"), F.coalesce(F.col("preholiday_days"), F.lit(0)).cast("int"))
+    last = F.date_add(F.col("primary_date"), F.coalesce(F.col("postholiday_days"), F.lit(0)).cast("int"))
+    windows = region_rows(calendar, region).select(first.alias("first"), last.alias("last")).where("first <= last")
+    return windows.select(F.explode(F.sequence("first", "last")).alias("window_date"))
 
 
 def holiday_window_dates(calendar: DataFrame, region: str = "US") -> DataFrame:
@@ -58,8 +55,7 @@ def holiday_adjacent_dates(calendar: DataFrame, region: str = "US") -> DataFrame
 def date_flags(calendar: DataFrame, region: str, first_day: date, last_day: date) -> DataFrame:
     """One row per flagged date in [first_day, last_day]: is_holiday, is_holiday_adjacent.
 
-    Every holiday lies in its own window, so a window date that is no holiday
-    is adjacent; the two flags exclude each other.  Restricting to the range
+    A window date that is no holiday is adjacent; the two flags exclude each other.  Restricting to the range
     bounds the table by the number of days in the range.
     """
     days = holiday_days(calendar, region).select(F.col("holiday_date").alias("flag_date"), F.lit(1).alias("h"))

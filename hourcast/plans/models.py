@@ -64,8 +64,8 @@ def score_holdout(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFA
 
 
 def persist_and_reload_model(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Store the joint model under a name, load it back, and score the holdout with both."""
-    model = joint_model(spark, data_dir, cfg)
+    """Fit the joint model, store it under a name, load it back, and score the holdout with both."""
+    model = joint_model(spark, data_dir, cfg, refit=True)
     path = _store(spark, data_dir).path("models/named/joint_gbt")
     trees.save_model(model, path)
     reloaded = trees.load_model(path)
@@ -85,9 +85,7 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str, cfg: ForecastConfig =
     """Predicted against actual over the holdout for the chosen zones (default all), in time order."""
     from hourcast.operators.reports import forecast_vs_actual as fva
 
-    store = _store(spark, data_dir)
-    scored = store.read("forecast_table") if store.exists("forecast_table") else write_forecast_table(spark, data_dir, cfg)
-    return fva(scored, zones)
+    return fva(score_holdout(spark, data_dir, cfg).select(KEY, TS, Y, PREDICTION), zones)
 
 
 def gbt_feature_importance(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
@@ -105,13 +103,14 @@ def gbt_feature_importance(spark: SparkSession, data_dir: str, cfg: ForecastConf
     model = zone_model(spark, data_dir, cfg)
     names = trees.feature_names(model)
     rows = holdout_features(spark, data_dir, cfg).where(F.col(KEY) == F.lit(zone))
+    rows = rows.withColumns({c: F.col(c).cast("double") for c in names})
     train = train_features(spark, data_dir, cfg).where(F.col(KEY) == F.lit(zone))
     means = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in names]).first()
     copies = rows.withColumn("_feature", F.lit(None).cast("string"))
     for name in names:
         fill = means[name] if means[name] is not None else 0.0
         copies = copies.unionByName(
-            rows.withColumn(name, F.lit(fill).cast(rows.schema[name].dataType)).withColumn("_feature", F.lit(name))
+            rows.withColumn(name, F.lit(float(fill))).withColumn("_feature", F.lit(name))
         )
     err = F.abs(F.col(Y).cast("double") - F.col(PREDICTION))
     mae = trees.predict(model, copies).groupBy("_feature").agg(F.avg(err).alias("mae"))
@@ -185,11 +184,9 @@ def holdout_evaluation_report(spark: SparkSession, data_dir: str, cfg: ForecastC
     """Train the joint model, score the holdout, and report WAPE against the weekly naive baseline.
 
     Stores the model, the scored holdout rows and the per-zone WAPE table.
-    A joint model this run already trained on the same stored features is
-    reused (training is deterministic for given rows and settings).
     """
     store = _store(spark, data_dir)
-    model = joint_model(spark, data_dir, cfg)
+    model = joint_model(spark, data_dir, cfg, refit=True)
     scored = store.write(trees.predict(model, holdout_features(spark, data_dir, cfg)), "scored_holdout")
     sums = store.write(metrics.series_error_sums(scored, PREDICTION), "zone_error_sums")
     store.write(metrics.wape_from_sums(sums), "wape_by_zone")

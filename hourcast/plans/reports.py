@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.config import ForecastConfig
 from hourcast.operators import profiling, reports
-from hourcast.plans.common import DEFAULT, events, stored_feature_table
+from hourcast.plans.common import DEFAULT, config_tag, events, stored_feature_table
 from hourcast.sources import files
 from hourcast.sources.store import default_store
 from hourcast.sources.trips import EVENT_DATE, TRIP_TIME, normalize_events, read_table, with_event_date
@@ -84,10 +84,15 @@ def audit_staged_files(spark: SparkSession, data_dir: str, cfg: ForecastConfig =
     return files.audit_source_files(spark, listing, cfg.staging_folder, first, last, cfg.min_file_bytes).orderBy("month")
 
 
+def profile_name(cfg: ForecastConfig) -> str:
+    """A stored profile belongs to the settings it was made with."""
+    return f"demand_profile/{config_tag(cfg)}"
+
+
 def climatology_profile(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Typical demand per zone, month, weekday and hour with the exact lower median; stored."""
     profile = reports.climatology(stored_feature_table(spark, data_dir, cfg))
-    return default_store(spark, data_dir).write(profile, "demand_profile")
+    return default_store(spark, data_dir).write(profile, profile_name(cfg))
 
 
 def climatology_profile_approx(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
@@ -97,9 +102,9 @@ def climatology_profile_approx(spark: SparkSession, data_dir: str, cfg: Forecast
 
 def stored_profile(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     store = default_store(spark, data_dir)
-    if not store.exists("demand_profile"):
+    if not store.exists(profile_name(cfg)):
         return climatology_profile(spark, data_dir, cfg)
-    return store.read("demand_profile")
+    return store.read(profile_name(cfg))
 
 
 def climatology_lookup(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:

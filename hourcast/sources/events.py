@@ -2,40 +2,37 @@
 
 Layout under the table folder::
 
-    batch=<name>/event_date=<date>/part-*.parquet   one folder per loaded batch
-    _batches/<name>.json                            written after a batch is complete
-    _manifest.json                                  the batches that form the table
-
-A batch is the unit of work and of idempotency.  Its folder is written with
-``mode("overwrite")``, so a batch that stopped half-way is rewritten whole and
-never leaves rows twice; its marker is written only after Spark has committed
-the batch.  Readers take only the batches named in the manifest, so an
-unfinished run never shows partial contents and a replaced table never shows
-batches of an earlier run.  Rows keep their own ``event_date``, so late rows
-of a later file land under the dates they belong to.
+    batch=<name>/version=<id>/event_date=<date>/part-*.parquet   one folder per written batch
+    _batches/<name>.json      the batch's last complete version and its input, written after it
+    _manifest.json            the versions that form the table
+
+A batch is the unit of work and is always written to a new folder.  The table
+changes only when the manifest is replaced, after every batch of a load is
+complete: a load that stops leaves the table as it was, and the next one keeps
+the batches whose input (files with size and time, and the selection from them)
+is unchanged.  Rows keep their own ``event_date``, so late rows of a later file
+land under the dates they belong to.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import KEY
-from hourcast.sources.store import path_exists, read_text, write_text
+from hourcast.sources.store import file_status, path_exists, read_text, write_text
 from hourcast.sources.trips import EVENT_DATE, EVENT_TIME, normalize_events, with_event_date
 
 EVENT_COLUMNS = (EVENT_TIME, KEY, EVENT_DATE)
 
 
 def _fingerprint(name: str, df: DataFrame, extra=None) -> str:
-    """Identity of a batch's input: its name, input files and an optional version."""
-    try:
-        files = sorted(df.inputFiles())
-    except Exception:
-        files = []
-    return json.dumps({"batch": name, "files": files, "extra": extra}, sort_keys=True)
+    """Identity of a batch's input: its files with size and time, the rows selected from them, and an optional version."""
+    files = [[f, *file_status(df.sparkSession, f)] for f in sorted(df.inputFiles())]
+    return json.dumps({"batch": name, "files": files, "selection": df.semanticHash(), "extra": extra}, sort_keys=True)
 
 
 class EventTable:
@@ -51,32 +48,35 @@ class EventTable:
     def batch_path(self, name: str) -> str:
         return f"{self.path}/batch={name}"
 
-    def manifest(self) -> list[str]:
+    def _versions(self) -> dict[str, str]:
         text = read_text(self.spark, f"{self.path}/_manifest.json")
-        return [] if text is None else json.loads(text)["batches"]
+        return {} if text is None else json.loads(text)["batches"]
+
+    def manifest(self) -> list[str]:
+        """The names of the batches that form the table."""
+        return sorted(self._versions())
 
-    def _set_manifest(self, batches: list[str]) -> None:
-        write_text(self.spark, f"{self.path}/_manifest.json", json.dumps({"batches": batches}))
+    def _set_manifest(self, versions: dict[str, str]) -> None:
+        write_text(self.spark, f"{self.path}/_manifest.json", json.dumps({"batches": versions}))
 
-    def batch_done(self, name: str, fingerprint: str) -> bool:
-        text = read_text(self.spark, self._marker(name))
-        return text is not None and json.loads(text).get("fingerprint") == fingerprint
+    def _complete(self, name: str) -> dict:
+        return json.loads(read_text(self.spark, self._marker(name)) or "{}")
 
-    def write_batch(self, name: str, events: DataFrame, fingerprint: str | None = None) -> bool:
-        """Write one batch of normalised events unless it is already complete.
+    def write_batch(self, name: str, events: DataFrame, fingerprint: str) -> bool:
+        """Write one batch of normalised events unless its last version has the same input.
 
-        Returns True when the batch was (re)written.
+        Returns True when the batch was written.
         """
-        fp = fingerprint or _fingerprint(name, events)
-        if self.batch_done(name, fp):
+        if self._complete(name).get("fingerprint") == fingerprint:
             return False
         rows = with_event_date(events.select(EVENT_TIME, KEY))
+        version = f"version={uuid.uuid4().hex}"
         # No shuffle before the write: each scan task writes its own rows under
         # their dates.  Source files are ordered by time, so a task touches few
         # dates, and a date holding a large share of all rows is spread over
         # every task that reads it rather than gathered into one.
-        rows.write.mode("overwrite").partitionBy(EVENT_DATE).parquet(self.batch_path(name))
-        write_text(self.spark, self._marker(name), json.dumps({"fingerprint": fp}))
+        rows.write.partitionBy(EVENT_DATE).parquet(f"{self.batch_path(name)}/{version}")
+        write_text(self.spark, self._marker(name), json.dumps({"fingerprint": fingerprint, "version": version}))
         return True
 
     def load(self, batches: dict[str, DataFrame], versions: dict | None = None, stop_after: int | None = None) -> list[str]:
@@ -94,24 +94,24 @@ class EventTable:
                 return written
             if self.write_batch(name, batches[name], fp):
                 written.append(name)
-        self._set_manifest(sorted(batches))
+        self._set_manifest({name: self._complete(name)["version"] for name in batches})
         return written
 
     def append(self, name: str, events: DataFrame, version=None) -> bool:
         """Add one batch (a newly arrived file) to the table; adding it again changes nothing."""
         fp = _fingerprint(name, events, version)
         wrote = self.write_batch(name, events, fp)
-        current = self.manifest()
-        if name not in current:
-            self._set_manifest(sorted(current + [name]))
+        self._set_manifest(self._versions() | {name: self._complete(name)["version"]})
         return wrote
 
     def read(self) -> DataFrame:
         """The table as (pickup_datetime, pickup_location_id, event_date), manifest batches only."""
-        batches = self.manifest()
-        if not batches:
+        versions = self._versions()
+        if not versions:
             raise FileNotFoundError(f"no complete event table at {self.path}")
-        paths = [self.batch_path(b) for b in batches if path_exists(self.spark, self.batch_path(b))]
+        paths = [f"{self.batch_path(name)}/{version}" for name, version in versions.items()]
+        if missing := [p for p in paths if not path_exists(self.spark, p)]:
+            raise FileNotFoundError(f"batches of the event table are missing: {missing}")
         return self.spark.read.option("basePath", self.path).parquet(*paths).select(*EVENT_COLUMNS)
 
 

@@ -13,6 +13,7 @@ import hashlib
 import json
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,14 +50,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_status(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Size in bytes and modification time of a file."""
+    p, fs = _jvm_path(spark, path)
+    status = fs.getFileStatus(p)
+    return status.getLen(), status.getModificationTime()
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
-    """Write a small file through the Hadoop file system, replacing it."""
+    """Write a small file through the Hadoop file system, replacing it in one step.
+
+    A reader, or a restart after a stop, sees the old or the new content whole.
+    """
     p, fs = _jvm_path(spark, path)
-    out = fs.create(p, True)
+    new, _ = _jvm_path(spark, f"{path}.{uuid.uuid4().hex}.new")
+    out = fs.create(new, True)
     try:
         out.write(bytearray(data))
     finally:
         out.close()
+    sc = spark.sparkContext
+    rename = sc._jvm.org.apache.hadoop.fs.Options.Rename
+    options = sc._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.makeQualified(p).toUri(), sc._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(new), fs.makeQualified(p), options)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
