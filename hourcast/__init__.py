@@ -9,4 +9,7 @@ MLlib operation so that the work is partitioned and shuffled by Spark.
 
 from hourcast.config import ForecastConfig
 
+#: Stored results of another version are rebuilt, not read.
+__version__ = "0.2"
+
 __all__ = ["ForecastConfig"]

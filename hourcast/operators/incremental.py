@@ -2,12 +2,12 @@
 
 Both tables are stored as numbered snapshots with a small state file::
 
-    v=<n>/...        one complete version of the table
-    _state.json      {"version": n, "applied": [names of merged inputs]}
+    version=<id>/... one complete version of the table
+    _state.json      {"folder": current version, "applied": [names of merged inputs]}
 
-A merge writes version n + 1 and only then advances the state, so a merge
-that stops half-way leaves the table at version n, and the retry rewrites
-version n + 1 whole (``mode("overwrite")``).  An input whose name is already
+A merge writes a new version and only then advances the state, so a merge
+that stops half-way leaves the table as it was, and the retry writes another
+version whole.  An input whose name is already
 in ``applied`` is skipped: merging the same file twice changes nothing.
 
 The feature refresh recomputes only the zones whose counts changed: a
@@ -17,6 +17,8 @@ are carried over unchanged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,22 +35,22 @@ class SnapshotTable:
         self.store = store
 
     def state(self) -> dict:
-        return self.store.get_json("_state.json") or {"version": 0, "applied": []}
+        return self.store.get_json("_state.json") or {"folder": None, "applied": []}
 
     def has(self, name: str) -> bool:
         return name in self.state()["applied"]
 
     def read(self) -> DataFrame | None:
-        v = self.state()["version"]
-        return None if v == 0 else self.store.spark.read.parquet(self.store.path(f"v={v}"))
+        folder = self.state()["folder"]
+        return None if folder is None else self.store.spark.read.parquet(self.store.path(folder))
 
     def commit(self, df: DataFrame, applied: str | list[str]) -> DataFrame:
         names = [applied] if isinstance(applied, str) else list(applied)
         st = self.state()
-        v = st["version"] + 1
-        self.store.write_path(df, self.store.path(f"v={v}"))
+        folder = f"version={uuid.uuid4().hex}"
+        df.write.parquet(self.store.path(folder))
         new = st["applied"] + [n for n in names if n not in st["applied"]]
-        self.store.put_json("_state.json", {"version": v, "applied": new})
+        self.store.put_json("_state.json", {"folder": folder, "applied": new})
         return self.read()
 
 

@@ -112,3 +112,12 @@ def duplicate_report(trips: DataFrame) -> DataFrame:
         F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
         (F.col("total_rows") - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
     )
+
+
+def column_counts(table: DataFrame, batch: str) -> DataFrame:
+    """Per column of a table: its type, the table's rows and the column's non-NULL values."""
+    types = F.create_map(*[F.lit(x) for pair in table.dtypes for x in pair])
+    counts = table.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(f"`{c}`")).alias(c) for c in table.columns])
+    return counts.unpivot("_rows", table.columns, "column_name", "non_null").select(
+        F.lit(batch).alias("batch"), "column_name", types[F.col("column_name")].alias("data_type"), F.col("_rows").alias("rows"), "non_null"
+    )

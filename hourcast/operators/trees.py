@@ -45,8 +45,10 @@ def _with_label(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LABEL, F.col(Y).cast("double"))
 
 
-def fit_joint_gbt(train: DataFrame, params: dict | None = None, validation_col: str | None = "is_validation") -> PipelineModel:
-    """One regressor over all zones: the ten features plus the zone as a category.
+def fit_joint_gbt(
+    train: DataFrame, params: dict | None = None, validation_col: str | None = "is_validation", feature_cols=FEATURE_COLUMNS
+) -> PipelineModel:
+    """One regressor over all zones: the given features plus the zone as a category.
 
     ``maxBins`` must exceed the number of zone categories, so the indexer is
     fitted first and the bins are set from its label count.
@@ -55,7 +57,7 @@ def fit_joint_gbt(train: DataFrame, params: dict | None = None, validation_col:
         inputCol=KEY, outputCol=ZONE_INDEX, handleInvalid="keep", stringOrderType="alphabetAsc"
     ).fit(train)
     max_bins = max(32, len(indexer.labels) + 1)
-    assembler = VectorAssembler(inputCols=[*FEATURE_COLUMNS, ZONE_INDEX], outputCol=FEATURES)
+    assembler = VectorAssembler(inputCols=[*feature_cols, ZONE_INDEX], outputCol=FEATURES)
     pipe = Pipeline(stages=[indexer, assembler, _gbt(params, max_bins, validation_col)])
     return pipe.fit(_with_label(train))
 

@@ -8,12 +8,14 @@ with the same stored tables as an uninterrupted run.
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourcast.config import PREDICTION, ForecastConfig
 from hourcast.operators import metrics, profiling, splits, trees
-from hourcast.plans.common import DEFAULT, calendar, feature_frame_from_events
+from hourcast.plans.common import DEFAULT, calendar, feature_frame_from_events, origin
 from hourcast.plans.dashboard import refresh_dashboard_tables
 from hourcast.plans.features import feature_table_invariants
 from hourcast.sources import files
@@ -53,7 +55,6 @@ def run_forecast(spark: SparkSession, data_dir: str, store: Store, cfg: Forecast
     """
     log = StageLog(store)
     events_table = EventTable(spark, store.path("events"))
-    model_path = store.path("models/joint_gbt")
 
     def stage(name, work):
         if not log.done(name):
@@ -79,11 +80,11 @@ def run_forecast(spark: SparkSession, data_dir: str, store: Store, cfg: Forecast
 
     def train():
         rows = splits.sequential_validation_split(splits.warm_train(store.read("feature_table"), cfg.cutoff), cfg.validation_fraction)
-        trees.save_model(trees.fit_joint_gbt(rows, cfg.gbt_params), model_path)
+        store.replace("models/joint_gbt", partial(trees.save_model, trees.fit_joint_gbt(rows, cfg.gbt_params)))
 
     def score():
         hold = splits.warm_holdout(store.read("feature_table"), cfg.cutoff)
-        scored = store.write(trees.predict(trees.load_model(model_path), hold), "scored_holdout")
+        scored = store.write(trees.predict(trees.load_model(store.current_path("models/joint_gbt")), hold), "scored_holdout")
         store.write(scored.select("pickup_location_id", "spine_hour", "pickup_count", PREDICTION), "forecast_table")
 
     def evaluate():
@@ -101,5 +102,15 @@ def run_forecast(spark: SparkSession, data_dir: str, store: Store, cfg: Forecast
 
 
 def end_to_end_forecast_run(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, run: str = "latest") -> DataFrame:
-    """Every stage from raw trip files to the evaluation report, resumable by run name."""
-    return run_forecast(spark, data_dir, default_store(spark, data_dir).sub(f"runs/{run}"), cfg)
+    """Every stage from raw trip files to the evaluation report.
+
+    A stopped run of this name goes on after its last finished stage, also in
+    another application.  If the last run is finished, or began with other input
+    files or settings, a new one starts and replaces it.
+    """
+    runs, made_from = default_store(spark, data_dir).sub(f"runs/{run}"), origin(spark, data_dir, cfg)
+    current = runs.get_json("_current.json")
+    if current is None or current["origin"] != made_from or StageLog(runs.sub(current["folder"])).done(STAGES[-1]):
+        current = {"folder": f"attempt={uuid.uuid4().hex}", "origin": made_from}
+        runs.put_json("_current.json", current)
+    return run_forecast(spark, data_dir, runs.sub(current["folder"]), cfg)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.config import ForecastConfig
 from hourcast.operators import panel, profiling
 from hourcast.plans.common import DEFAULT
 from hourcast.sources.events import EventTable, yearly_batches
-from hourcast.sources.store import default_store
-from hourcast.sources.trips import normalize_events, read_table, scan_declared_schema, table_path
+from hourcast.sources.store import Store, default_store
+from hourcast.sources.trips import load_parquet_batches, normalize_events, read_table, scan_declared_schema, table_path
 
 
 def event_table(spark: SparkSession, data_dir: str, name: str = "events") -> EventTable:
@@ -34,6 +36,17 @@ def ingest_trip_files(
     return loaded
 
 
+def load_raw_tables(spark: SparkSession, batches: dict[str, list[str]], store: Store) -> DataFrame:
+    """Store each batch of trip files as a raw table with its own column types, and build the event table from these.
+
+    Returns what the stored tables hold: batch, column_name, data_type, rows and
+    non_null, one row per batch and column.  Earlier tables are replaced.
+    """
+    raw = {name: store.write(rows, f"raw/{name}") for name, rows in load_parquet_batches(spark, batches).items()}
+    EventTable(spark, store.path("events")).load({name: normalize_events(rows) for name, rows in raw.items()})
+    return functools.reduce(DataFrame.unionByName, [profiling.column_counts(rows, name) for name, rows in raw.items()])
+
+
 def ingest_declared_schema(
     spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, table: EventTable | None = None
 ) -> DataFrame:
@@ -45,10 +58,9 @@ def ingest_declared_schema(
 
 
 def stored_events(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """The run's event table, loaded first when absent."""
+    """The event table; batches that are absent or whose files have changed are loaded first."""
     table = event_table(spark, data_dir)
-    if not table.manifest():
-        ingest_trip_files(spark, data_dir, cfg, table)
+    table.load(yearly_batches(read_table(spark, data_dir, "trip_records")))
     return table.read()
 
 

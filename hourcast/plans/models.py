@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,28 +13,36 @@ from pyspark.sql import functions as F
 from hourcast.config import FEATURE_COLUMNS, KEY, PREDICTION, TS, Y, ForecastConfig
 from hourcast.functions import ntz_literal
 from hourcast.operators import arima, explain, metrics, splits, trees
-from hourcast.plans.common import DEFAULT, config_tag, stored_feature_table
+from hourcast.plans.common import DEFAULT, config_tag, origin, stored_feature_table
 from hourcast.plans.evaluation import holdout_features, train_features
-from hourcast.sources.store import Store, default_store, path_exists
+from hourcast.plans.features import daily_weather_covariate, weather_joined_features
+from hourcast.sources.store import Store, default_store
 
 
 def _store(spark: SparkSession, data_dir: str) -> Store:
     return default_store(spark, data_dir)
 
 
-def joint_model_path(store: Store, cfg: ForecastConfig) -> str:
-    return store.path(f"models/joint_gbt/{config_tag(cfg)}")
+def _stored_model(
+    spark: SparkSession, data_dir: str, cfg: ForecastConfig, name: str, refit: bool, fit: Callable[[], PipelineModel]
+) -> PipelineModel:
+    store, made_from = _store(spark, data_dir), origin(spark, data_dir, cfg)
+    if not refit and store.exists(name, made_from):
+        return trees.load_model(store.current_path(name))
+    model = fit()
+    store.replace(name, partial(trees.save_model, model), made_from)
+    return model
+
+
+def fit_joint(train: DataFrame, cfg: ForecastConfig, features: Sequence[str] = FEATURE_COLUMNS) -> PipelineModel:
+    """The joint model of the given training rows; the latest of them validate."""
+    return trees.fit_joint_gbt(splits.sequential_validation_split(train, cfg.validation_fraction), cfg.gbt_params, feature_cols=features)
 
 
 def joint_model(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, refit: bool = False) -> PipelineModel:
-    """The stored joint model of this run; fitted and stored (replacing any earlier one) when absent."""
-    path = joint_model_path(_store(spark, data_dir), cfg)
-    if not refit and path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        return trees.load_model(path)
-    train = splits.sequential_validation_split(train_features(spark, data_dir, cfg), cfg.validation_fraction)
-    model = trees.fit_joint_gbt(train, cfg.gbt_params)
-    trees.save_model(model, path)
-    return model
+    """The stored joint model; fitted and stored (replacing any earlier one) when absent or made from other input."""
+    fit = lambda: fit_joint(train_features(spark, data_dir, cfg), cfg)
+    return _stored_model(spark, data_dir, cfg, f"models/joint_gbt/{config_tag(cfg)}", refit, fit)
 
 
 def train_joint_gbt(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
@@ -43,12 +53,8 @@ def train_joint_gbt(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DE
 
 def zone_model(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, refit: bool = False) -> PipelineModel:
     zone = cfg.specialist_zone
-    path = _store(spark, data_dir).path(f"models/zone_gbt/{zone}/{config_tag(cfg)}")
-    if not refit and path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        return trees.load_model(path)
-    model = trees.fit_series_gbt(train_features(spark, data_dir, cfg), zone, FEATURE_COLUMNS, cfg.gbt_params)
-    trees.save_model(model, path)
-    return model
+    fit = lambda: trees.fit_series_gbt(train_features(spark, data_dir, cfg), zone, FEATURE_COLUMNS, cfg.gbt_params)
+    return _stored_model(spark, data_dir, cfg, f"models/zone_gbt/{zone}/{config_tag(cfg)}", refit, fit)
 
 
 def train_zone_gbt(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
@@ -66,9 +72,9 @@ def score_holdout(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFA
 def persist_and_reload_model(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Fit the joint model, store it under a name, load it back, and score the holdout with both."""
     model = joint_model(spark, data_dir, cfg, refit=True)
-    path = _store(spark, data_dir).path("models/named/joint_gbt")
-    trees.save_model(model, path)
-    reloaded = trees.load_model(path)
+    store = _store(spark, data_dir)
+    store.replace("models/named/joint_gbt", partial(trees.save_model, model))
+    reloaded = trees.load_model(store.current_path("models/named/joint_gbt"))
     rows = holdout_features(spark, data_dir, cfg)
     before = trees.predict(model, rows).withColumnRenamed(PREDICTION, "predicted_before")
     both = trees.predict(reloaded, before).withColumnRenamed(PREDICTION, "predicted_after")
@@ -132,11 +138,11 @@ def gbt_feature_importance(spark: SparkSession, data_dir: str, cfg: ForecastConf
 
 def _arima_models(spark: SparkSession, data_dir: str, cfg: ForecastConfig, refit: bool = False) -> DataFrame:
     store = _store(spark, data_dir)
-    name = f"models/arima/{config_tag(cfg)}"
-    if refit or not store.exists(name):
+    name, made_from = f"models/arima/{config_tag(cfg)}", origin(spark, data_dir, cfg)
+    if refit or not store.exists(name, made_from):
         ft = stored_feature_table(spark, data_dir, cfg)
         series = ft.where(F.col(TS) < ntz_literal(cfg.cutoff)).select(KEY, TS, Y)
-        store.write(arima.fit_arima(series), name)
+        store.write(arima.fit_arima(series), name, origin=made_from)
     return store.read(name)
 
 
@@ -223,3 +229,57 @@ def single_zone_bakeoff(spark: SparkSession, data_dir: str, cfg: ForecastConfig
         .unionByName(score(special, "zone_gbt", PREDICTION, 1))
         .unionByName(score(joint, "joint_gbt", PREDICTION, 1))
     )
+
+
+def weather_model_comparison(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Per holdout date: WAPE of the joint model with and without the day's temperature and rain as features.
+
+    Both models are fitted on the same rows.  A missing reading is filled with
+    the mean of the training rows, so holdout weather has no part in it.
+    """
+    daily = daily_weather_covariate(spark, data_dir, cfg)
+    readings = [c for c in daily.columns if c != "obs_date"]
+    rows = weather_joined_features(spark, data_dir, cfg)
+    train, hold = splits.warm_train(rows, cfg.cutoff), splits.warm_holdout(rows, cfg.cutoff)
+    means = train.agg(*[F.avg(c).alias(c) for c in readings]).first().asDict()
+    fill = {c: 0.0 if mean is None else mean for c, mean in means.items()}
+
+    joint = fit_joint(train_features(spark, data_dir, cfg), cfg)
+    with_weather = fit_joint(train.fillna(fill), cfg, [*FEATURE_COLUMNS, *readings])
+    scored = trees.predict(joint, hold.fillna(fill)).withColumnRenamed(PREDICTION, "joint")
+    scored = trees.predict(with_weather, scored).withColumnRenamed(PREDICTION, "joint_weather").withColumn("naive", F.col("lag_168h"))
+    error = lambda c: F.sum(F.abs(F.col(Y).cast("double") - F.col(c)))
+    models = ("naive", "joint", "joint_weather")
+    days = scored.groupBy(F.to_date(TS).alias("obs_date")).agg(F.sum(Y).cast("bigint").alias("trips"), *[error(m).alias(m) for m in models])
+    wapes = [metrics.safe_ratio(F.col(m), F.col("trips")).alias(f"wape_{m}") for m in models]
+    return days.join(daily, "obs_date", "left").select("obs_date", *readings, "trips", *wapes)
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Per month: WAPE of a joint model fitted on all hours before the month, beside the weekly naive.
+
+    Months without earlier warm rows are left out.  A zone beats the baseline
+    if its own WAPE is strictly lower; zones without trips in the month don't.
+    """
+    ft = stored_feature_table(spark, data_dir, cfg)
+    next_month = lambda t: (t.replace(day=1, hour=0) + timedelta(days=32)).replace(day=1)
+    month, parts = next_month(cfg.start), []
+    while month < cfg.end:
+        if month > cfg.start + timedelta(hours=cfg.season_hours):
+            model = fit_joint(splits.warm_train(ft, month), cfg)
+            rows = splits.warm_holdout(ft, month).where(F.col(TS) < ntz_literal(next_month(month)))
+            sums = metrics.series_error_sums(trees.predict(model, rows), PREDICTION)
+            parts.append(sums.withColumn("month", F.lit(f"{month:%Y-%m}")))
+        month = next_month(month)
+    if not parts:
+        raise ValueError("no month of the range has earlier hours to train on")
+    trips = F.col("holdout_trips")
+    beat = metrics.safe_ratio(F.col("abs_error_model"), trips) < metrics.safe_ratio(F.col("abs_error_naive"), trips)
+    pooled = lambda c: metrics.safe_ratio(F.sum(c), F.sum(trips))
+    return reduce(DataFrame.unionByName, parts).groupBy("month").agg(
+        F.sum(trips).cast("bigint").alias("holdout_trips"),
+        pooled("abs_error_naive").alias("wape_naive"),
+        pooled("abs_error_model").alias("wape_model"),
+        F.count_if(beat).alias("zones_beat"),
+        F.count(F.lit(1)).alias("zones_total"),
+    )

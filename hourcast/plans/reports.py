@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.config import ForecastConfig
 from hourcast.operators import profiling, reports
-from hourcast.plans.common import DEFAULT, config_tag, events, stored_feature_table
+from hourcast.plans.common import DEFAULT, config_tag, events, origin, stored_feature_table
 from hourcast.sources import files
 from hourcast.sources.store import default_store
 from hourcast.sources.trips import EVENT_DATE, TRIP_TIME, normalize_events, read_table, with_event_date
@@ -67,9 +67,9 @@ def validate_and_quarantine_trips(spark: SparkSession, data_dir: str, cfg: Forec
     reason = profiling.quarantine_reason(cfg.start, cfg.end)
     store = default_store(spark, data_dir)
     kept = with_event_date(normalize_events(trips.where(reason == F.lit("kept"))))
-    kept.write.mode("overwrite").partitionBy(EVENT_DATE).parquet(store.path("validated/events"))
+    store.write(kept, "validated/events", [EVENT_DATE])
     dropped = trips.withColumn("reason", reason).where(F.col("reason") != F.lit("kept"))
-    dropped.write.mode("overwrite").partitionBy("reason").parquet(store.path("validated/quarantine"))
+    store.write(dropped, "validated/quarantine", ["reason"])
     return (
         trips.select("source_file", reason.alias("reason"))
         .groupBy("source_file", "reason")
@@ -92,7 +92,7 @@ def profile_name(cfg: ForecastConfig) -> str:
 def climatology_profile(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Typical demand per zone, month, weekday and hour with the exact lower median; stored."""
     profile = reports.climatology(stored_feature_table(spark, data_dir, cfg))
-    return default_store(spark, data_dir).write(profile, profile_name(cfg))
+    return default_store(spark, data_dir).write(profile, profile_name(cfg), origin=origin(spark, data_dir, cfg))
 
 
 def climatology_profile_approx(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
@@ -102,7 +102,7 @@ def climatology_profile_approx(spark: SparkSession, data_dir: str, cfg: Forecast
 
 def stored_profile(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     store = default_store(spark, data_dir)
-    if not store.exists(profile_name(cfg)):
+    if not store.exists(profile_name(cfg), origin(spark, data_dir, cfg)):
         return climatology_profile(spark, data_dir, cfg)
     return store.read(profile_name(cfg))
 

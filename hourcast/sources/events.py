@@ -16,6 +16,7 @@ land under the dates they belong to.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -32,7 +33,10 @@ EVENT_COLUMNS = (EVENT_TIME, KEY, EVENT_DATE)
 def _fingerprint(name: str, df: DataFrame, extra=None) -> str:
     """Identity of a batch's input: its files with size and time, the rows selected from them, and an optional version."""
     files = [[f, *file_status(df.sparkSession, f)] for f in sorted(df.inputFiles())]
-    return json.dumps({"batch": name, "files": files, "selection": df.semanticHash(), "extra": extra}, sort_keys=True)
+    # The plan's text is the same in every application; its semantic hash is not.
+    plan = df._jdf.queryExecution().analyzed().canonicalized().toString()
+    selection = hashlib.sha1(plan.encode()).hexdigest()
+    return json.dumps({"batch": name, "files": files, "selection": selection, "extra": extra}, sort_keys=True)
 
 
 class EventTable:

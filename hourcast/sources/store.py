@@ -3,8 +3,9 @@
 Every stored result lives under one root folder.  By default that is a
 sub-folder of ``spark.checkpoint.dir``, the shared folder a cluster names for
 lineage cuts; on a local session without that setting a fresh folder is made
-and registered as the checkpoint directory.  Writes replace earlier versions
-(``mode("overwrite")``), so rerunning a job never doubles a table.
+and registered as the checkpoint directory.  A write makes a new version and then
+points to it, so rerunning a job never doubles a table, and later applications
+with the same shared folder find what earlier ones stored.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import json
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +23,7 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder (``spark.checkpoint.dir``).
+    """The cluster's shared folder (``spark.checkpoint.dir``, or the checkpoint directory set on the context).
 
     Only a local session may run without it; it then gets a folder of its own
     for this application.
@@ -30,6 +32,9 @@ def shared_dir(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     sc = spark.sparkContext
+    if sc.applicationId not in _LOCAL_ROOTS and sc.getCheckpointDir():
+        # Spark adds a folder of its own for each application below the one that was set.
+        return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     app = sc.applicationId
@@ -51,10 +56,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def file_status(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Size in bytes and modification time of a file."""
+    """Size in bytes, with all files below a folder, and modification time."""
     p, fs = _jvm_path(spark, path)
-    status = fs.getFileStatus(p)
-    return status.getLen(), status.getModificationTime()
+    return fs.getContentSummary(p).getLength(), fs.getFileStatus(p).getModificationTime()
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
@@ -103,11 +107,13 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 class Store:
     """A folder of named tables, models and JSON markers.
 
-    A table is kept as numbered versions (``<name>/v=<n>``) with a pointer
-    (``<name>/_current.json``) written after the version is complete.  A
-    write never touches the files an earlier version's readers are scanning,
-    so a DataFrame that was read before a rebuild still works; the next read
-    sees the new version.
+    Each version of a table or model has a folder of its own
+    (``<name>/version=<id>``) and is current once the pointer
+    (``<name>/_current.json``) names it, after it is complete.  A write never
+    touches the files an earlier version's readers are scanning, so a DataFrame
+    that was read before a rebuild still works; the next read sees the new
+    version.  The pointer also holds the version's ``origin``: what it was made
+    from, for readers that reuse a result only if that is unchanged.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -117,35 +123,31 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def version(self, name: str) -> int:
+    def exists(self, name: str, origin: dict | None = None) -> bool:
+        """Whether ``name`` is stored, and made from ``origin`` if that is given."""
         current = self.get_json(f"{name}/_current.json")
-        return 0 if current is None else int(current["version"])
+        return current is not None and (origin is None or current["origin"] == origin)
 
-    def exists(self, name: str) -> bool:
-        return self.version(name) > 0
+    def current_path(self, name: str) -> str:
+        """The folder of the current version of a table or model."""
+        current = self.get_json(f"{name}/_current.json")
+        if current is None:
+            raise FileNotFoundError(f"nothing is stored as {name!r} in {self.root}")
+        return f"{self.path(name)}/{current['folder']}"
 
-    def _version_path(self, name: str, v: int) -> str:
-        return f"{self.path(name)}/v={v:06d}"
+    def replace(self, name: str, save: Callable[[str], None], origin: dict | None = None) -> None:
+        """Make what ``save`` writes to the folder it is given the current version of ``name``."""
+        folder = f"version={uuid.uuid4().hex}"
+        save(f"{self.path(name)}/{folder}")
+        self.put_json(f"{name}/_current.json", {"folder": folder, "origin": origin})
 
-    def write(self, df: DataFrame, name: str, partition_by=None) -> DataFrame:
+    def write(self, df: DataFrame, name: str, partition_by=(), origin: dict | None = None) -> DataFrame:
         """Replace table ``name`` with ``df`` (as a new version) and return it read back."""
-        v = self.version(name) + 1
-        self.write_path(df, self._version_path(name, v), partition_by)
-        self.put_json(f"{name}/_current.json", {"version": v})
+        self.replace(name, df.write.partitionBy(*partition_by).parquet if partition_by else df.write.parquet, origin)
         return self.read(name)
 
-    def write_path(self, df: DataFrame, path: str, partition_by=None) -> None:
-        """Write ``df`` as Parquet at ``path``, replacing what a stopped attempt left there."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-
     def read(self, name: str) -> DataFrame:
-        v = self.version(name)
-        if v == 0:
-            raise FileNotFoundError(f"no stored table {name!r} in {self.root}")
-        return self.spark.read.parquet(self._version_path(name, v))
+        return self.spark.read.parquet(self.current_path(name))
 
     def put_json(self, name: str, value) -> None:
         write_text(self.spark, self.path(name), json.dumps(value, sort_keys=True, default=str))
@@ -161,9 +163,7 @@ class Store:
 def default_store(spark: SparkSession, data_dir: str) -> Store:
     """The store of a run over the tables in ``data_dir``, inside the shared folder.
 
-    It is scoped to the Spark application, so separate runs never read each
-    other's intermediate results.
+    Later applications with the same shared folder find it again.
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    app = spark.sparkContext.applicationId
-    return Store(spark, f"{shared_dir(spark)}/hourcast/{app}/{tag}")
+    return Store(spark, f"{shared_dir(spark)}/hourcast/{tag}")

@@ -30,14 +30,11 @@ def load_parquet_batches(spark: SparkSession, batches: dict) -> dict[str, DataFr
     """Read each batch (a path, glob or list of them) with its own inferred schema.
 
     Types may drift between batches (a zone id int32 in one year and int64 in
-    the next); each batch is read on its own and normalised, so the drift never
-    meets a single schema.
+    the next); each batch is read on its own, so the drift never meets a single
+    schema.
     """
-    out = {}
-    for name, paths in batches.items():
-        paths = [paths] if isinstance(paths, str) else list(paths)
-        out[name] = normalize_events(spark.read.parquet(*paths))
-    return out
+    as_list = lambda paths: [paths] if isinstance(paths, str) else list(paths)
+    return {name: spark.read.parquet(*as_list(paths)) for name, paths in batches.items()}
 
 
 def scan_declared_schema(spark: SparkSession, *paths: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming jobs over a run's trip files: ``(spark, data_dir)`` entry points.
 
 Trip files are read as a stream from ``<data_dir>/trip_records*.parquet``;
-its results and checkpoints live in the run's store, so running a job again
-resumes where it stopped and, with no new input, changes nothing.
+its results and checkpoints live in the shared store, so running a job again, also
+in another application, resumes where it stopped and, with no new input, changes nothing.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.config import ForecastConfig
-from hourcast.plans.common import DEFAULT, calendar, flags_for
+from hourcast.plans.common import DEFAULT, calendar, config_tag, flags_for
 from hourcast.sources.store import default_store
 from hourcast.streaming import trips
 
@@ -30,18 +30,18 @@ def stream_ingest_trips(spark: SparkSession, data_dir: str, cfg: ForecastConfig
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Zone-hour pickup counts kept current as trips stream in."""
-    store = default_store(spark, data_dir).sub("stream_counts")
+    store = default_store(spark, data_dir).sub(f"stream_counts/{config_tag(cfg)}")
     return trips.stream_hourly_counts(spark, landing_glob(data_dir), store, cfg)
 
 
 def stream_monthly_coverage(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Trips per calendar month kept current as trips stream in."""
-    store = default_store(spark, data_dir).sub("stream_coverage")
+    store = default_store(spark, data_dir).sub(f"stream_coverage/{config_tag(cfg)}")
     return trips.stream_monthly_coverage(spark, landing_glob(data_dir), store, cfg)
 
 
 def stream_feature_table(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """The hourly feature table kept current as trips stream in."""
-    store = default_store(spark, data_dir).sub("stream_features")
+    store = default_store(spark, data_dir).sub(f"stream_features/{config_tag(cfg)}")
     flags = flags_for(calendar(spark, data_dir), cfg)
     return trips.stream_feature_table(spark, landing_glob(data_dir), store, flags, cfg)
