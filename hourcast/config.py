@@ -60,6 +60,7 @@ class ForecastConfig:
     weather_station: str = "990417-00121"
     specialist_zone: str = "142"
     forecast_horizon: int = 168
+    arima_max_order: tuple[int, int] = (3, 2)
     staging_folder: str = "store://demand-staging/trips/"
     expected_months: tuple[str, str] = ("2023-09", "2024-03")
     min_file_bytes: int = 1_000_000

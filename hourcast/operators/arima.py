@@ -10,7 +10,7 @@ event volume.  Within a series the model is:
    days exist; it is subtracted from the series.
 2. Differencing: d = 1 when a KPSS level-stationarity test rejects at 5%
    (Kwiatkowski et al., 1992), else d = 0.
-3. Orders: (p, q) in [0, 3] x [0, 2] chosen by AICc, each candidate estimated
+3. Orders: (p, q) up to ``max_order`` chosen by AICc, each candidate estimated
    by Hannan-Rissanen regression (1982) on one common sample; candidates
    with a non-stationary AR or non-invertible MA part are rejected.
 4. Forecast: the ARMA recursion with future shocks set to zero, integrated
@@ -37,8 +37,8 @@ FORECAST_SCHEMA = f"{KEY} string, {TS} timestamp_ntz, horizon_step int, arima_fo
 
 # KPSS level-stationarity test, 5% critical value (Kwiatkowski et al., 1992, table 1).
 KPSS_CRITICAL_5PCT = 0.463
-MAX_P, MAX_Q = 3, 2
-MIN_OBS = 56
+# Largest (p, q) tried when none is given.
+MAX_ORDER = (3, 2)
 
 
 def kpss_level(x: np.ndarray) -> float:
@@ -66,16 +66,28 @@ def _stable(coefs: np.ndarray, sign: float) -> bool:
     return bool(np.all(np.abs(roots) < 0.999))
 
 
-def _fit_arma(w: np.ndarray, intercept: bool, orders=None):
+def _long_order(n: int, max_p: int, max_q: int) -> int:
+    """Order of the long autoregression that estimates the innovations of n values."""
+    return int(min(max(10, np.ceil(10 * np.log10(n)), max_p + max_q), n // 4))
+
+
+def _enough_rows(n: int, max_p: int, max_q: int) -> bool:
+    """Whether both regressions over n values have more rows than coefficients."""
+    if n < 2:
+        return False
+    m = _long_order(n, max_p, max_q)
+    return n - m > m + 1 and n - max(m + max_q, max_p) > max_p + max_q + 1
+
+
+def _fit_arma(w: np.ndarray, intercept: bool, orders: list[tuple[int, int]]):
     """Best (p, q) by AICc on a common sample; returns a dict of the chosen model.
 
-    ``orders`` limits the candidates (a single fixed (p, q) pair, for example).
+    ``orders`` are the candidates (a single fixed (p, q) pair, for example).
     """
-    orders = list(orders) if orders is not None else [(p, q) for p in range(MAX_P + 1) for q in range(MAX_Q + 1)]
     max_p = max(p for p, _ in orders)
     max_q = max(q for _, q in orders)
     n = len(w)
-    m = int(min(max(10, np.ceil(10 * np.log10(n)), max_p + max_q), n // 4))
+    m = _long_order(n, max_p, max_q)
     # Stage 1: a long autoregression gives estimates of the innovations.
     rows1 = np.arange(m, n)
     x1 = np.column_stack([np.ones(len(rows1))] + _lags(w, rows1, m))
@@ -112,10 +124,12 @@ def _fit_arma(w: np.ndarray, intercept: bool, orders=None):
     return best
 
 
-def fit_series(y: np.ndarray, order: tuple[int, int, int] | None = None, seasons=(24, 168)) -> dict:
+def fit_series(y: np.ndarray, order: tuple[int, int, int] | None = None, seasons=(24, 168), max_order=MAX_ORDER) -> dict:
     """Fit one series (values in time order); see the module notes.
 
-    ``order`` fixes (p, d, q) instead of choosing it; ``seasons`` are the
+    ``order`` fixes (p, d, q) instead of choosing it up to ``max_order`` (p, q);
+    a series is too short if it has fewer values than a fit of the largest
+    candidate needs; ``seasons`` are the
     candidate seasonal periods in hours, the longest one with two full cycles
     in the series is removed as a profile.
     """
@@ -124,7 +138,8 @@ def fit_series(y: np.ndarray, order: tuple[int, int, int] | None = None, seasons
     base = dict(status="ok", p=0, d=0, q=0, seasonal_periods=[], intercept=float(y.mean()) if n else 0.0,
                 ar=[], ma=[], sigma2=None, aicc=None, n_obs=n, last_values=[float(y[-1])] if n else [0.0],
                 last_residuals=[], profile=[], next_phase=0)
-    if n < MIN_OBS:
+    largest = max_order if order is None else (int(order[0]), int(order[2]))
+    if not _enough_rows(n - 1, *largest):  # one value may go to differencing
         return {**base, "status": "too_short", "last_values": [base["intercept"]]}
     if np.ptp(y) == 0:
         return {**base, "status": "constant", "sigma2": 0.0}
@@ -139,7 +154,7 @@ def fit_series(y: np.ndarray, order: tuple[int, int, int] | None = None, seasons
         period, profile, z = 1, np.zeros(1), y.copy()
     if order is None:
         d = 1 if kpss_level(z) > KPSS_CRITICAL_5PCT else 0
-        candidates = None
+        candidates = [(p, q) for p in range(max_order[0] + 1) for q in range(max_order[1] + 1)]
     else:
         if int(order[1]) not in (0, 1):
             raise ValueError("differencing order d must be 0 or 1")
@@ -195,10 +210,10 @@ def forecast_series(model: dict, horizon: int) -> np.ndarray:
     return out + season
 
 
-def fit_group(pdf: pd.DataFrame, order=None, seasons=(24, 168)) -> pd.DataFrame:
+def fit_group(pdf: pd.DataFrame, order=None, seasons=(24, 168), max_order=MAX_ORDER) -> pd.DataFrame:
     """``applyInPandas`` body: one zone's (key, ts, y) rows to one model row."""
     pdf = pdf.sort_values(TS)
-    model = fit_series(pdf[Y].to_numpy(dtype=float), order, seasons)
+    model = fit_series(pdf[Y].to_numpy(dtype=float), order, seasons, max_order)
     model[KEY] = pdf[KEY].iloc[0]
     model["train_end"] = pdf[TS].iloc[-1]
     cols = [f.split(" ")[0] for f in MODEL_SCHEMA.split(", ")]
@@ -226,15 +241,15 @@ def forecast_batches(horizon: int):
     return run
 
 
-def fit_arima(panel, order: tuple[int, int, int] | None = None, seasons=(24, 168), key: str = KEY):
-    """One model row per series of a (key, ts, y) panel; ``order`` None chooses it per series."""
+def fit_arima(panel, order: tuple[int, int, int] | None = None, seasons=(24, 168), key: str = KEY, max_order=MAX_ORDER):
+    """One model row per series of a (key, ts, y) panel; ``order`` None chooses it per series, up to ``max_order``."""
     from hourcast.session import ship_package
 
     ship_package(panel.sparkSession)
     seasons = tuple(seasons)
 
     def body(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fit_group(pdf, order, seasons)
+        return fit_group(pdf, order, seasons, max_order)
 
     return panel.select(key, TS, Y).groupBy(key).applyInPandas(body, MODEL_SCHEMA)
 

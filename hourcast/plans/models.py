@@ -142,7 +142,7 @@ def _arima_models(spark: SparkSession, data_dir: str, cfg: ForecastConfig, refit
     if refit or not store.exists(name, made_from):
         ft = stored_feature_table(spark, data_dir, cfg)
         series = ft.where(F.col(TS) < ntz_literal(cfg.cutoff)).select(KEY, TS, Y)
-        store.write(arima.fit_arima(series), name, origin=made_from)
+        store.write(arima.fit_arima(series, max_order=cfg.arima_max_order), name, origin=made_from)
     return store.read(name)
 
 
@@ -154,7 +154,10 @@ def fit_arima_per_zone(spark: SparkSession, data_dir: str, cfg: ForecastConfig =
 def forecast_arima_168h(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Each zone's next 168 hours from its ARIMA model, with the actual count where known."""
     fc = arima.forecast_arima(_arima_models(spark, data_dir, cfg), cfg.forecast_horizon)
-    actual = stored_feature_table(spark, data_dir, cfg).select(KEY, TS, Y)
+    week_end = cfg.cutoff_ts + timedelta(hours=cfg.forecast_horizon)
+    actual = stored_feature_table(spark, data_dir, cfg).where(
+        (F.col(TS) >= ntz_literal(cfg.cutoff_ts)) & (F.col(TS) < ntz_literal(week_end))
+    ).select(KEY, TS, Y)
     return fc.join(actual, [KEY, TS], "left").select(KEY, TS, "horizon_step", "arima_forecast", Y)
 
 
@@ -214,7 +217,7 @@ def single_zone_bakeoff(spark: SparkSession, data_dir: str, cfg: ForecastConfig
     special = trees.predict(zone_model(spark, data_dir, wk), hold)
     ft = stored_feature_table(spark, data_dir, wk).where(F.col(KEY) == F.lit(zone))
     series = ft.where(F.col(TS) < ntz_literal(cut)).select(KEY, TS, Y)
-    fc = arima.forecast_arima(arima.fit_arima(series), cfg.forecast_horizon)
+    fc = arima.forecast_arima(arima.fit_arima(series, max_order=cfg.arima_max_order), cfg.forecast_horizon)
     arima_scored = hold.join(fc.select(KEY, TS, F.col("arima_forecast").alias(PREDICTION)), [KEY, TS], "inner")
 
     def score(df: DataFrame, name: str, col: str, horizon: int) -> DataFrame:

@@ -172,6 +172,14 @@ def test_path_contributions_add_up_to_the_prediction(spark, seasonal, scratch):
     assert set(summary) == set(trees.feature_names(model)) and all(v >= 0 for v in summary.values())
 
 
+def test_short_series_are_fitted_where_the_regression_allows():
+    wave = 10 + np.sin(np.arange(30.0)) + np.arange(30) % 3
+    assert arima.fit_series(wave)["status"] == "ok"
+    assert arima.fit_series(wave[:8])["status"] == "too_short"
+    limited = arima.fit_series(wave, max_order=(1, 0))
+    assert limited["p"] <= 1 and limited["q"] == 0
+
+
 def test_arima_fixed_order_and_no_season():
     rng = np.random.default_rng(5)
     n, x = 3000, np.zeros(3000)
