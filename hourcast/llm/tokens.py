@@ -46,12 +46,26 @@ def byte_letters(part: str) -> str:
     return part.encode().decode("latin-1").translate(BYTE_LETTERS)
 
 
-#: Parts kept with their ids by each worker, and the longest part kept.
-CACHED_PARTS, CACHED_CHARS = 250_000, 48
+#: Parts kept with their ids by each worker (about 200 bytes each), and the longest part kept.
+CACHED_PARTS, CACHED_CHARS = 500_000, 48
 #: Characters of text encoded at a time; a longer text is encoded by itself.
 SLICE_CHARS = 500_000
 
 
+class KnownParts(dict):
+    """The ids of parts as bytes; a part is encoded when it is first asked for, and kept unless it is long."""
+
+    def __init__(self, encode: Callable[[str], Iterable[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, part: str) -> bytes:
+        ids = array("I", self.encode(part)).tobytes()
+        if len(part) <= CACHED_CHARS:
+            self[part] = ids
+        return ids
+
+
 class PartEncoder:
     """Encodes texts with a tokenizer, remembering the ids of frequent parts.
 
@@ -73,7 +87,9 @@ class PartEncoder:
             and not before.get("add_prefix_space")
             and not spec.get("normalizer")
         )
-        self.known: dict[str, bytes] = {}
+        tokenize = self.tokenizer.model.tokenize
+        self.single = KnownParts(lambda part: [t.id for t in tokenize(byte_letters(part))])
+        self.other = KnownParts(lambda part: self.tokenizer.encode(part, add_special_tokens=False).ids)
 
     def parts(self, text: str) -> tuple[list[str], bool]:
         """The parts of a text, and whether the tokenizer's own splitting would leave each of them whole."""
@@ -83,19 +99,13 @@ class PartEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        split = [self.parts(t) for t in texts]
-        if len(self.known) > CACHED_PARTS:
-            self.known.clear()
-        known, tokenize = self.known, self.tokenizer.model.tokenize
-        single = list({p for parts, whole in split if whole for p in parts if p not in known})
-        found = [tokenize(written) for written in map(byte_letters, single)]
-        known.update(zip(single, [array("I", [t.id for t in tokens]).tobytes() for tokens in found], strict=True))
-        other = list({p for parts, whole in split if not whole for p in parts if p not in known})
-        known.update((p, array("I", self.tokenizer.encode(p, add_special_tokens=False).ids).tobytes()) for p in other)
-        out = [b"".join(map(known.__getitem__, parts)) for parts, _ in split]
-        for p in single + other:
-            if len(p) > CACHED_CHARS:
-                del known[p]
+        out = []
+        for text in texts:
+            parts, whole = self.parts(text)
+            known = self.single if whole else self.other
+            if len(known) > CACHED_PARTS:
+                known.clear()
+            out.append(b"".join(map(known.__getitem__, parts)))
         return out
 
 
