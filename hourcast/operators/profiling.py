@@ -71,7 +71,12 @@ def list_series(events: DataFrame, start, end) -> DataFrame:
     The zone list is one row per series, so the global ordering window runs
     over a table bounded by the number of zones, not by the events.
     """
-    zones = scan_time_range(events, start, end).select(KEY).distinct()
+    return number_series(scan_time_range(events, start, end))
+
+
+def number_series(rows: DataFrame) -> DataFrame:
+    """The distinct zones of any table, numbered in text order."""
+    zones = rows.select(KEY).distinct()
     return zones.select(F.row_number().over(Window.orderBy(KEY)).cast("bigint").alias("position"), KEY)
 
 
@@ -97,12 +102,16 @@ def quarantine_reason(start, end, time_col: str = TRIP_TIME, zone_col: str = TRI
 def duplicate_report(trips: DataFrame) -> DataFrame:
     """Per source file: rows, distinct rows (all columns, NULL equals NULL), and repeats.
 
-    Distinct rows are found by grouping on every column, which Spark does with
-    a partial aggregate and one shuffle; identical copies of a hot row are
-    combined map-side before they are shuffled.
+    Rows are first counted by their hash, so most are shuffled as one number and
+    a file name.  Only rows whose hash occurs again are compared in full;
+    copies of a hot row are combined before either shuffle.
     """
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in trips.columns])
+    by_hash = trips.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_copies"), F.min("source_file").alias("source_file"))
+    again = by_hash.where("_copies > 1").select("_hash")
+    compared = trips.withColumn("_hash", row_hash).join(again, "_hash", "left_semi").groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
     distinct_rows = (
-        trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        by_hash.where("_copies = 1").select("source_file", "_copies").unionByName(compared.select("source_file", "_copies"))
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("distinct_rows"), F.sum("_copies").alias("total_rows"))
     )

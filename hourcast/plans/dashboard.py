@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.config import KEY, PREDICTION, TS, Y, ForecastConfig
 from hourcast.operators import profiling, reports, trees
-from hourcast.plans.common import DEFAULT, events, stored_feature_table
+from hourcast.plans.common import DEFAULT, stored_feature_table
 from hourcast.plans.evaluation import holdout_features
 from hourcast.plans.models import joint_model
 from hourcast.sources.store import Store, default_store
 
 
-def refresh_dashboard_tables(
-    store: Store, events_df: DataFrame, features: DataFrame, scored: DataFrame, cfg: ForecastConfig
-) -> DataFrame:
+def refresh_dashboard_tables(store: Store, features: DataFrame, scored: DataFrame) -> DataFrame:
     """Replace the zone list, the demand profile and the holdout forecast table; return the profile."""
-    store.write(profiling.list_series(events_df, cfg.start, cfg.end), "dashboard/zones")
+    store.write(profiling.number_series(features), "dashboard/zones")
     store.write(scored.select(KEY, TS, Y, PREDICTION), "dashboard/forecasts")
     return store.write(reports.climatology(features), "dashboard/profile")
 
@@ -25,4 +23,4 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, cfg: ForecastConfig =
     """Rebuild the dashboard's zone list, demand profile and forecasts; return the stored profile."""
     store = default_store(spark, data_dir)
     scored = trees.predict(joint_model(spark, data_dir, cfg), holdout_features(spark, data_dir, cfg))
-    return refresh_dashboard_tables(store, events(spark, data_dir), stored_feature_table(spark, data_dir, cfg), scored, cfg)
+    return refresh_dashboard_tables(store, stored_feature_table(spark, data_dir, cfg), scored)

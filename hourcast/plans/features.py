@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.config import FEATURE_TABLE_COLUMNS, KEY, TS, ForecastConfig
+from hourcast.config import KEY, TS, ForecastConfig
 from hourcast.operators import features as feat
 from hourcast.operators import holidays as hol
 from hourcast.operators import panel
@@ -15,7 +15,6 @@ from hourcast.plans.common import (
     DEFAULT,
     calendar,
     events,
-    feature_frame,
     flags_for,
     stored_feature_table,
 )
@@ -105,14 +104,17 @@ def weather_joined_features(spark: SparkSession, data_dir: str, cfg: ForecastCon
 def volume_floor_feature_table(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """The feature table restricted to zones that pass the first-month volume floor; stored.
 
-    A series' features depend only on its own events, so the kept zones are
-    cut from the full table with a semi join (the zone list is small).
+    A series' features depend only on its own counts, so the other zones are
+    dropped before the panel is built.
     """
     start, end = cfg.volume_window
-    kept = select_series_by_volume(events(spark, data_dir), start, end, cfg.volume_floor).select(KEY)
-    ft = feature_frame(spark, data_dir, cfg)
+    trips = events(spark, data_dir)
+    kept = select_series_by_volume(trips, start, end, cfg.volume_floor).select(KEY)
+    counts = panel.hourly_counts(trips, cfg.start, cfg.end).join(kept, KEY, "left_semi")
     store = default_store(spark, data_dir)
-    return store.write(ft.join(kept, KEY, "left_semi").select(*FEATURE_TABLE_COLUMNS), "volume_floor_feature_table")
+    counts = store.write(counts, "volume_floor_counts")
+    ft = feat.build_features(panel.densify(counts, cfg.start, cfg.end), flags_for(calendar(spark, data_dir), cfg), cfg)
+    return store.write(ft, "volume_floor_feature_table")
 
 
 class FeatureTableCheckError(AssertionError):
@@ -132,19 +134,27 @@ def feature_table_invariants(
     Raises :class:`FeatureTableCheckError` when a law fails (with ``fail``).
     """
     ft = ft if ft is not None else stored_feature_table(spark, data_dir, cfg)
-    stats = ft.agg(
-        F.countDistinct(KEY).alias("zones"),
-        F.countDistinct(TS).alias("hours"),
-        F.count(F.lit(1)).alias("panel_rows"),
-        F.coalesce(F.sum("pickup_count"), F.lit(0)).alias("panel_pickups"),
-        F.countDistinct(KEY, TS).alias("distinct_keys"),
+    # One row a zone; its set of hours is bounded by the range.
+    by_zone = ft.groupBy(KEY).agg(
+        F.size(F.collect_set(TS)).alias("hours"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("pickup_count").alias("pickups"),
         F.count_if((F.col("is_holiday") == 1) & (F.col("is_holiday_adjacent") == 1)).alias("both_flags"),
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    stats = by_zone.agg(
+        F.count(KEY).alias("zones"),
+        total("rows").alias("panel_rows"),
+        total("pickups").alias("panel_pickups"),
+        total("hours").alias("distinct_keys"),
+        total("both_flags").alias("both_flags"),
     ).first()
+    hours = ft.select(TS).distinct().count()
     ev = events_df if events_df is not None else events(spark, data_dir)
     range_events = panel.scan_time_range(ev, cfg.start, cfg.end).count()
     row = {
         "zones": int(stats["zones"]),
-        "hours": int(stats["hours"]),
+        "hours": hours,
         "panel_rows": int(stats["panel_rows"]),
         "panel_pickups": int(stats["panel_pickups"]),
         "range_events": int(range_events),

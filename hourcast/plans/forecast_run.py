@@ -93,7 +93,7 @@ def run_forecast(spark: SparkSession, data_dir: str, store: Store, cfg: Forecast
         store.write(metrics.evaluation_report(sums), "report")
 
     def dashboard():
-        refresh_dashboard_tables(store, events_table.read(), store.read("feature_table"), store.read("scored_holdout"), cfg)
+        refresh_dashboard_tables(store, store.read("feature_table"), store.read("scored_holdout"))
 
     for name, work in zip(STAGES, (audit, ingest, coverage, features, train, score, evaluate, dashboard)):
         if stage(name, work):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +14,11 @@ from pyspark.sql import functions as F
 from hourcast.config import FEATURE_COLUMNS, KEY, PREDICTION, TS, Y, ForecastConfig
 from hourcast.functions import ntz_literal
 from hourcast.operators import arima, explain, metrics, splits, trees
-from hourcast.plans.common import DEFAULT, config_tag, origin, stored_feature_table
+from hourcast.operators.ahead import forecast_ahead
+from hourcast.operators.features import add_calendar
+from hourcast.operators.holidays import attach_date_flags, date_flags
+from hourcast.operators.panel import hour_spine
+from hourcast.plans.common import DEFAULT, calendar, config_tag, origin, stored_feature_table
 from hourcast.plans.evaluation import holdout_features, train_features
 from hourcast.plans.features import daily_weather_covariate, weather_joined_features
 from hourcast.sources.store import Store, default_store
@@ -87,6 +92,22 @@ def write_forecast_table(spark: SparkSession, data_dir: str, cfg: ForecastConfig
     return _store(spark, data_dir).write(scored, "forecast_table")
 
 
+def next_week_forecast(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Forecast every zone for the hours after the history ends, with a joint model of all its warm rows; stored.
+
+    The latest rows validate the model and none are held out.
+    """
+    store, ft = _store(spark, data_dir), stored_feature_table(spark, data_dir, cfg)
+    model = fit_joint(ft.where(F.col("lag_168h").isNotNull()), cfg)
+    nodes = explain.tree_nodes(spark, model, store.path(f"models/next_week_trees/{uuid4().hex}"))
+    stop = cfg.end + timedelta(hours=cfg.forecast_horizon)
+    last_day = (stop - timedelta(hours=1)).date()
+    flags = date_flags(calendar(spark, data_dir), cfg.region, cfg.end.date(), last_day)
+    hours = attach_date_flags(add_calendar(hour_spine(spark, cfg.end, stop)), flags, cfg.n_days).orderBy(TS).drop(TS)
+    ahead = forecast_ahead(model, nodes, ft, [r.asDict() for r in hours.collect()], cfg)
+    return store.write(ahead, "next_week_forecast")
+
+
 def forecast_vs_actual(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, zones=None) -> DataFrame:
     """Predicted against actual over the holdout for the chosen zones (default all), in time order."""
     from hourcast.operators.reports import forecast_vs_actual as fva
