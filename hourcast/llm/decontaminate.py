@@ -34,11 +34,17 @@ def word_list(text: Column) -> Column:
 
 
 def item_windows(items: DataFrame, length: int) -> DataFrame:
-    """(item_id, words, start, size) for each window of ``length`` words; a shorter item is one window."""
-    words = items.select("item_id", word_list(ascii_lower(F.col("text"))).alias("w"))
-    words = words.select("item_id", F.slice("w", 1, F.size("w") - 1).alias("words")).where(F.size("words") > 0)
+    """(item, item_id, words, start, size) for each window of ``length`` words; a shorter item is one window.
+
+    ``item`` is a key for each distinct pair of id and text: ids may be null or
+    shared by several texts, and repeated rows count once.
+    """
+    # A hash skips nulls, so whether the id is null is hashed too.
+    key = F.xxhash64("item_id", F.col("item_id").isNull(), "text")
+    words = items.select("item_id", "text").distinct().select(key.alias("item"), "item_id", word_list(ascii_lower(F.col("text"))).alias("w"))
+    words = words.select("item", "item_id", F.slice("w", 1, F.size("w") - 1).alias("words")).where(F.size("words") > 0)
     size = F.least(F.size("words"), F.lit(length))
-    return words.select("item_id", "words", size.alias("size"), F.explode(F.sequence(F.lit(0), F.size("words") - size)).alias("start"))
+    return words.select("item", "item_id", "words", size.alias("size"), F.explode(F.sequence(F.lit(0), F.size("words") - size)).alias("start"))
 
 
 def build_index(docs: DataFrame, terms: DataFrame, path: str) -> DataFrame:
@@ -64,16 +70,16 @@ def rarest_pairs(windows: DataFrame, index: DataFrame) -> DataFrame:
     A window of one word has the same term twice.
     """
     counts = index.where(F.col("term") != "").groupBy("term").count()
-    places = windows.select("item_id", "start", "size", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("size") - 1)).alias("place"), "words")
-    places = places.select("item_id", "start", "size", "place", F.get("words", F.col("place")).alias("term"))
-    ranked = places.join(counts, "term").groupBy("item_id", "start", "size").agg(
+    places = windows.select("item", "start", "size", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("size") - 1)).alias("place"), "words")
+    places = places.select("item", "start", "size", "place", F.get("words", F.col("place")).alias("term"))
+    ranked = places.join(counts, "term").groupBy("item", "start", "size").agg(
         F.array_sort(F.collect_list(F.struct("count", "place", "term"))).alias("by_count")
     )
     first, second = F.get("by_count", F.lit(0)), F.get("by_count", F.least(F.lit(1), F.col("size") - 1))
     return (
         ranked.where(F.size("by_count") == F.col("size"))
         .select(
-            "item_id",
+            "item",
             first["term"].alias("term"),
             first["place"].alias("place"),
             second["term"].alias("term2"),
@@ -84,7 +90,7 @@ def rarest_pairs(windows: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def intersect(pairs: DataFrame, index: DataFrame, slack: int) -> DataFrame:
-    """Where both terms of a pair occur: (doc_id, text_hash, item_id, offset, off_by).
+    """Where both terms of a pair occur: (doc_id, text_hash, item, offset, off_by).
 
     ``offset`` is the place of the item's first word in the document and
     ``off_by`` how many words the second term is away from where it belongs.
@@ -93,7 +99,7 @@ def intersect(pairs: DataFrame, index: DataFrame, slack: int) -> DataFrame:
     small = pairs.count() <= MAX_BROADCAST_TERMS
     hint = F.broadcast if small else (lambda df: df)
     first = index.join(hint(pairs), "term").select(
-        "doc_id", "text_hash", "item_id", "term2", (F.col("position") - F.col("place")).alias("offset"),
+        "doc_id", "text_hash", "item", "term2", (F.col("position") - F.col("place")).alias("offset"),
         (F.col("position") + F.col("shift")).alias("expected"),
     )
     first = first.withColumn(
@@ -113,7 +119,7 @@ def intersect(pairs: DataFrame, index: DataFrame, slack: int) -> DataFrame:
             & (F.col("block") == F.col("block2"))
             & (off_by <= slack),
         )
-        .groupBy("doc_id", "text_hash", "item_id", "offset")
+        .groupBy("doc_id", "text_hash", "item", "offset")
         .agg(F.min(off_by).alias("off_by"))
     )
 
@@ -125,16 +131,17 @@ def find_matches(docs: DataFrame, items: DataFrame, path: str, window: int = 10,
     exact occurrence of a window), item_ids (items with such an occurrence) and
     near_item_ids (items of which only the two rarest terms of a window lie
     close to their places).  A null or empty text has no words, an item without
-    words has no window, and rows equal in id and text give equal results.
+    words has no window, and rows equal in id and text give equal results.  Items
+    that share an id, or have none, are all looked for and reported under that id.
     """
-    windows = item_windows(items.select("item_id", "text"), window)
+    windows = item_windows(items, window)
     windows = stored(windows, f"{path}/windows")
     terms = windows.select(F.explode("words").alias("term")).distinct()
     index = build_index(docs.select("doc_id", "text"), terms, f"{path}/index")
     found = stored(intersect(rarest_pairs(windows, index), index, slack), f"{path}/found")
 
-    sizes = windows.select("item_id", "words", "size").distinct()
-    exact = found.where("off_by = 0").join(sizes, "item_id").groupBy("doc_id", "text_hash").agg(
+    texts_of = windows.where("start = 0").select("item", "item_id", "words", "size")
+    exact = found.where("off_by = 0").join(texts_of, "item").groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("item_id", "offset", "words", "size")).alias("places")
     )
     exact = exact.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "places")
@@ -152,7 +159,10 @@ def find_matches(docs: DataFrame, items: DataFrame, path: str, window: int = 10,
 
     hit = texts.select("doc_id", "text_hash", F.filter(F.transform("places", occurrences), lambda m: F.size(m["at"]) > 0).alias("m"))
     hit = hit.select("doc_id", "text_hash", F.array_distinct(F.flatten("m.at")).alias("hits"), F.array_distinct("m.item_id").alias("item_ids"))
-    near = found.groupBy("doc_id", "text_hash").agg(F.collect_set("item_id").alias("near"))
+    # In structs, as collect_set leaves out nulls.
+    near = found.join(texts_of.select("item", "item_id"), "item").groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct("item_id"))["item_id"].alias("near")
+    )
     both = hit.dropDuplicates(["doc_id", "text_hash"]).select(F.col("doc_id").alias("d1"), F.col("text_hash").alias("h1"), "hits", "item_ids")
     near = near.select(F.col("doc_id").alias("d2"), F.col("text_hash").alias("h2"), "near")
     rows = index.where("term = ''").select("doc_id", "text_hash", F.col("position").cast("long").alias("n_words"))

@@ -88,6 +88,20 @@ def test_benchmark_windows_are_found(spark, make_docs, folder):
     assert Counter(r[0] for r in left.select("doc_id").collect()) == Counter([3, 6, 7, 9])
 
 
+def test_benchmark_rows_may_repeat_and_lack_ids(spark, make_docs, folder):
+    texts = [" ".join(f"{name}{i}" for i in range(12)) for name in ("red", "blue", "green", "grey")]
+    items = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3]), (None, "short item"), (3, "short item")]
+    docs = [(i, f"before {text} after") for i, text in enumerate(texts)] + [(4, "a short item"), (5, "none of them")]
+    docs.append((6, texts[3].replace("grey5", "grey6 grey5")))
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = {r["doc_id"]: r for r in find_matches(make_docs(docs), table, f"{folder}/a").collect()}
+    assert {d: set(r["item_ids"]) for d, r in found.items()} == {0: {1}, 1: {2}, 2: {2}, 3: {None}, 4: {None, 3}, 5: set(), 6: set()}
+    assert [len(found[d]["hits"]) for d in range(6)] == [12, 12, 12, 12, 2, 0]
+    assert found[6]["near_item_ids"] == [None]
+    left = drop_contaminated(make_docs(docs), table, f"{folder}/b")
+    assert sorted(r["doc_id"] for r in left.collect()) == [5, 6]
+
+
 def test_near_matches_are_reported_apart(spark, make_docs, folder):
     item = "common common common rareone common common common raretwo common common"
     docs = make_docs([(1, "common " * 50), (2, "common rareone common common common common raretwo common"), (3, "rareone")])
