@@ -64,10 +64,12 @@ def build_index(docs: DataFrame, terms: DataFrame, path: str) -> DataFrame:
 
 
 def rarest_pairs(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """For each window, its two rarest terms in the corpus, with their places in the item.
+    """For each window, the two rarest of its terms that the corpus has, with their places in the item.
 
-    Windows with a term that the corpus lacks cannot occur and are left out.
-    A window of one word has the same term twice.
+    A window with a term that the corpus lacks cannot occur as a whole, but a
+    near copy of it can: ``whole`` tells the two apart.  Where fewer than two of
+    several words occur, there is no pair.  A window of one word has the same
+    term twice.
     """
     counts = index.where(F.col("term") != "").groupBy("term").count()
     places = windows.select("item", "start", "size", F.explode(F.sequence(F.col("start"), F.col("start") + F.col("size") - 1)).alias("place"), "words")
@@ -77,29 +79,32 @@ def rarest_pairs(windows: DataFrame, index: DataFrame) -> DataFrame:
     )
     first, second = F.get("by_count", F.lit(0)), F.get("by_count", F.least(F.lit(1), F.col("size") - 1))
     return (
-        ranked.where(F.size("by_count") == F.col("size"))
+        ranked.where(F.size("by_count") >= F.least(F.lit(2), F.col("size")))
         .select(
             "item",
             first["term"].alias("term"),
             first["place"].alias("place"),
             second["term"].alias("term2"),
             (second["place"] - first["place"]).alias("shift"),
+            (F.size("by_count") == F.col("size")).alias("whole"),
         )
-        .distinct()
+        .groupBy("item", "term", "place", "term2", "shift")
+        .agg(F.max("whole").alias("whole"))
     )
 
 
 def intersect(pairs: DataFrame, index: DataFrame, slack: int) -> DataFrame:
-    """Where both terms of a pair occur: (doc_id, text_hash, item, offset, off_by).
+    """Where both terms of a pair occur: (doc_id, text_hash, item, offset, off_by, exact).
 
     ``offset`` is the place of the item's first word in the document and
     ``off_by`` how many words the second term is away from where it belongs.
+    ``exact`` marks places where a whole window can lie.
     """
     # Only postings of looked-up terms are shuffled; both lists of terms are parts of the benchmark's vocabulary.
     small = pairs.count() <= MAX_BROADCAST_TERMS
     hint = F.broadcast if small else (lambda df: df)
     first = index.join(hint(pairs), "term").select(
-        "doc_id", "text_hash", "item", "term2", (F.col("position") - F.col("place")).alias("offset"),
+        "doc_id", "text_hash", "item", "term2", "whole", (F.col("position") - F.col("place")).alias("offset"),
         (F.col("position") + F.col("shift")).alias("expected"),
     )
     first = first.withColumn(
@@ -120,7 +125,7 @@ def intersect(pairs: DataFrame, index: DataFrame, slack: int) -> DataFrame:
             & (off_by <= slack),
         )
         .groupBy("doc_id", "text_hash", "item", "offset")
-        .agg(F.min(off_by).alias("off_by"))
+        .agg(F.min(off_by).alias("off_by"), F.max(F.col("whole") & (off_by == 0)).alias("exact"))
     )
 
 
@@ -141,7 +146,7 @@ def find_matches(docs: DataFrame, items: DataFrame, path: str, window: int = 10,
     found = stored(intersect(rarest_pairs(windows, index), index, slack), f"{path}/found")
 
     texts_of = windows.where("start = 0").select("item", "item_id", "words", "size")
-    exact = found.where("off_by = 0").join(texts_of, "item").groupBy("doc_id", "text_hash").agg(
+    exact = found.where("exact").join(texts_of, "item").groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("item_id", "offset", "words", "size")).alias("places")
     )
     exact = exact.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "places")

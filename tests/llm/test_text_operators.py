@@ -109,6 +109,13 @@ def test_near_matches_are_reported_apart(spark, make_docs, folder):
     assert {r["doc_id"]: (r["item_ids"], r["near_item_ids"]) for r in found.collect()} == {1: ([], []), 2: ([], [7]), 3: ([], [])}
 
 
+def test_near_copies_with_a_replaced_word_are_reported(spark, make_docs, folder):
+    items = spark.createDataFrame([(1, "seven grey owls sat quietly on the old barn"), (2, "unseen owls"), (3, "missing")], "item_id long, text string")
+    docs = make_docs([(1, "then seven grey owls sat silently on the old barn"), (2, "owls everywhere")])
+    found = {r["doc_id"]: (r["hits"], r["item_ids"], r["near_item_ids"]) for r in find_matches(docs, items, folder).collect()}
+    assert found == {1: ([], [], [1]), 2: ([], [], [])}
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet="ab É\n\t#*|<\x1f\xa0", max_size=60))
 def test_quality_counts(text):
