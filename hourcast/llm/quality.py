@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.session import ship_package
@@ -79,29 +79,33 @@ def text_features(text: bytes, log_ratio: np.ndarray | None) -> tuple:
 
 
 def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-    raw, trusted = np.zeros(1 << BUCKET_BITS, np.int64), np.zeros(1 << BUCKET_BITS)
+    # One row of counts for texts in other languages and one for those in languages with a model of their own.
+    raw, trusted = np.zeros((2, 1 << BUCKET_BITS), np.int64), np.zeros((2, 1 << BUCKET_BITS))
     for batch in batches:
-        for text, weight in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+        for text, own, weight in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
             for buckets in ngram_buckets(text.as_py() or b""):
-                np.add.at(raw, buckets, 1)
+                np.add.at(raw[int(own)], buckets, 1)
                 if weight:
-                    np.add.at(trusted, buckets, weight)
-    used = np.flatnonzero(raw)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(raw[used]), pa.array(trusted[used])], ["bucket", "raw", "trusted"])
+                    np.add.at(trusted[int(own)], buckets, weight)
+    own, used = np.nonzero(raw)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(own == 1), pa.array(used), pa.array(raw[own, used]), pa.array(trusted[own, used])], ["own", "bucket", "raw", "trusted"]
+    )
 
 
-def fit_log_ratio(
+def fit_log_ratios(
     docs: DataFrame, trusted_ids: DataFrame, max_trusted: int = 20_000, min_trusted: int = 20, prior: float = 2.0
-) -> tuple[np.ndarray | None, list[str]]:
-    """Log ratio of trusted to raw frequency for each bucket, and the languages it can judge.
+) -> tuple[np.ndarray | None, np.ndarray | None, list[str]]:
+    """Log ratios of trusted to raw frequency for each bucket: (balanced, pooled, languages of the balanced one).
 
-    Raw frequencies come from all texts of ``docs`` in these languages.  Trusted
+    The balanced ratio is for languages with at least ``min_trusted`` trusted
+    documents.  The pooled ratio is for all other texts, also those without a
+    language, and compares all trusted texts with all texts of ``docs``.  Trusted
     texts are weighted so that each language has the share it has in the corpus:
-    a language is not judged by how often trusted texts use it.  A language with
-    fewer than ``min_trusted`` trusted documents is not judged.  At most
-    ``max_trusted`` trusted ids are used, chosen by hash, so their table can be
-    sent to every task.  ``prior`` occurrences are added to both sides of a
-    ratio, which keeps rare n-grams near 0.
+    a language is not judged by how often trusted texts use it.  Both are None without any trusted text.  At most ``max_trusted`` trusted ids are
+    used, chosen by hash, so their table can be sent to every task.  ``prior``
+    occurrences are added to both sides of a ratio, which keeps rare n-grams
+    near 0.
     """
     ship_package(docs.sparkSession)
     chosen = trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
@@ -112,26 +116,40 @@ def fit_log_ratio(
     # One row a language.
     shares = marked.groupBy("lang").agg(
         F.sum(size).alias("raw"), F.sum(F.when(trusted, size)).alias("trusted"), F.count("trusted_id").alias("n")
-    )
-    weights = {r["lang"]: r["raw"] / r["trusted"] for r in shares.collect() if r["lang"] and r["n"] >= min_trusted and r["trusted"]}
-    if not weights:
-        return None, []
-    weight = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])[F.col("lang")]
-    texts = marked.where(F.col("lang").isin(*weights)).select(F.col("text").cast("binary"), F.when(trusted, weight).alias("weight"))
-    counts = texts.mapInArrow(_count_batches, "bucket long, raw long, trusted double")
-    # One row a bucket: the number of buckets is fixed, whatever the corpus holds.
-    rows = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toPandas()
-    ratio = np.zeros(1 << BUCKET_BITS)
-    ratio[rows["bucket"]] = np.log((rows["trusted"] + prior) / (rows["raw"] + prior))
-    return ratio, sorted(weights)
-
-
-def features_of(log_ratio: np.ndarray | None) -> Callable:
-    """A column function from a text as binary to the struct of ``FEATURES``."""
+    ).collect()
+    if not any(r["trusted"] for r in shares):
+        return None, None, []
+    weights = {r["lang"] or "": r["raw"] / r["trusted"] for r in shares if r["trusted"]}
+    weight = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])[F.coalesce("lang", F.lit(""))]
+    languages = sorted(r["lang"] for r in shares if r["lang"] and r["n"] >= min_trusted and r["trusted"])
+    own = in_languages(languages)
+    texts = marked.select(F.col("text").cast("binary"), own.alias("own"), F.when(trusted, weight).alias("weight"))
+    counts = texts.mapInArrow(_count_batches, "own boolean, bucket long, raw long, trusted double")
+    # Two rows a bucket: the number of buckets is fixed, whatever the corpus holds.
+    rows = counts.groupBy("own", "bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toPandas()
+
+    def log_ratio(rows: pd.DataFrame) -> np.ndarray:
+        ratio = np.zeros(1 << BUCKET_BITS)
+        ratio[rows["bucket"]] = np.log((rows["trusted"] + prior) / (rows["raw"] + prior))
+        return ratio
+
+    pooled = rows.groupby("bucket", as_index=False)[["raw", "trusted"]].sum()
+    # Both sides get the same total, also where some languages have no trusted text.
+    pooled["trusted"] *= pooled["raw"].sum() / max(pooled["trusted"].sum(), 1.0)
+    return log_ratio(rows[rows["own"]]), log_ratio(pooled), languages
+
+
+def in_languages(languages: Iterable[str]) -> Column:
+    """Whether a document's language is one of ``languages``; false for null."""
+    return F.coalesce(F.col("lang").isin(*languages), F.lit(False))
+
+
+def features_of(balanced: np.ndarray | None, pooled: np.ndarray | None) -> Callable:
+    """A column function from a text as binary, and whether the balanced ratio is for it, to the struct of ``FEATURES``."""
 
     @F.pandas_udf(FEATURES)
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        rows = [text_features(t or b"", log_ratio) for t in texts]
+    def measure(texts: pd.Series, own: pd.Series) -> pd.DataFrame:
+        rows = [text_features(t or b"", balanced if o else pooled) for t, o in zip(texts, own, strict=True)]
         frame = pd.DataFrame(rows, columns=[f.split()[0] for f in FEATURES.split(", ")])
         return frame.astype({"score": "float64"})
 
@@ -142,15 +160,14 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, min_score: float = -0
     """``docs`` with the struct column ``quality``: the features, base_failed and kept.
 
     base_failed: under 50 words, or over half of the words in repeated 3-word
-    windows.  Other documents are kept if their score is at least ``min_score``;
-    they have no score, and are kept, where their language (column lang) is null or
-    has too few trusted texts.  A null text counts as an empty one.  An input column named quality is replaced.
+    windows.  Other documents are kept if their score is at least ``min_score``.
+    Where the language (column lang) is null or has too few trusted texts, the
+    score comes from a model of all languages together.  Only without any trusted
+    text is there no score.  A null text counts as an empty one.  An input column named quality is replaced.
     """
-    log_ratio, languages = fit_log_ratio(docs.select("doc_id", "text", "lang"), trusted_ids)
-    measure = features_of(log_ratio)
-    judged = docs.withColumn("quality", measure(F.col("text").cast("binary")))
-    score = F.when(F.col("lang").isin(*languages), F.col("quality.score")) if languages else F.lit(None).cast("double")
-    judged = judged.withColumn("quality", F.col("quality").withField("score", score))
+    balanced, pooled, languages = fit_log_ratios(docs.select("doc_id", "text", "lang"), trusted_ids)
+    measure = features_of(balanced, pooled)
+    judged = docs.withColumn("quality", measure(F.col("text").cast("binary"), in_languages(languages)))
     q = F.col("quality")
     failed = (q["n_words"] < 50) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
     kept = ~failed & (F.coalesce(q["score"], F.lit(0.0)) >= min_score)

@@ -137,6 +137,22 @@ def test_quality_keeps_clean_texts_and_rejects_noise(spark, make_docs):
     assert all(verdict[d]["base_failed"] and not verdict[d]["kept"] for d, _ in odd)
 
 
+def test_quality_judges_texts_of_rare_and_unknown_languages(spark, make_docs):
+    rng = np.random.default_rng(6)
+    vocabulary = ["".join(rng.choice(list("aeilnorst"), 6)) for _ in range(60)]
+    words = lambda: rng.choice(vocabulary, 120)
+    # Made-up noise: the same words with symbols attached.
+    noisy = lambda: " ".join(w + rng.choice(["###", "%%%", "$$$"]) for w in words())
+    docs = make_docs([(i, " ".join(words())) for i in range(60)])
+    for start, lang in ((100, None), (200, "xx")):
+        docs = docs.union(make_docs([(start + i, " ".join(words()) if i < 10 else noisy()) for i in range(20)], lang))
+    # With 30 trusted texts English has a model of its own; with 10 no language has.
+    for n in (30, 10):
+        verdict = {r["doc_id"]: r["quality"] for r in judge_quality(docs, spark.range(n).toDF("doc_id")).collect()}
+        assert all(q["score"] is not None for q in verdict.values())
+        assert {d for d, q in verdict.items() if not q["kept"]} == {s + i for s in (100, 200) for i in range(10, 20)}
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.text(alphabet="aB É\n\t", max_size=60))
 def test_fingerprint(text):
