@@ -1,6 +1,6 @@
 """Secrets in texts: known credential forms, and tokens that pass as random strings.
 
-A token of letters and digits is held against the alphabet it seems to be
+A token is held against the alphabet it seems to be
 encoded in.  Three tests ask whether its characters could be random draws: a
 chi-squared test of uniform use, a runs test and a test of serial correlation.
 Ordinary tokens (words, identifiers, paths) fail them.  A token is cleared where
@@ -33,7 +33,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Tokens shorter than this have too few characters for the tests to tell them from words.
-MIN_TOKEN = 20
+MIN_TOKEN = 14
 TOKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_TOKEN},}}")
 
 #: Alphabets a token may be encoded in, from the smallest: name, pattern of all its characters, number of characters.
@@ -100,17 +100,21 @@ def randomness(token: str) -> float:
     return min(1.0, 3 * min(uniform, runs, serial))
 
 
+def length_class(token: str) -> int:
+    """The class in which a token is compared: its length, in powers of 2 from 20 on, apart for tokens with letters and digits."""
+    mixed = re.search("[0-9]", token) is not None and re.search("[A-Za-z]", token) is not None
+    return 2 * (len(token) if len(token) < 20 else 15 + len(token).bit_length()) + mixed
+
+
 def random_candidates(text: str, known: list[tuple[int, str, int]]) -> list[tuple[int, int, int, int]]:
-    """(start, end, length class, p-value step) of tokens with letters and digits outside the known spans."""
+    """(start, end, length class, p-value step) of tokens outside the known spans."""
     found = []
     for m in TOKEN.finditer(text):
         token = m[0]
-        if not (re.search("[0-9]", token) and re.search("[A-Za-z]", token)):
-            continue
         if any(start < m.end() and m.start() < end for start, _, end in known):
             continue
         step = min(STEPS, int(-10 * math.log10(max(randomness(token), 1e-300))))
-        found.append((m.start(), m.end(), len(token).bit_length(), step))
+        found.append((m.start(), m.end(), length_class(token), step))
     return found
 
 

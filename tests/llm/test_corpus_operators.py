@@ -149,6 +149,19 @@ def test_secrets(spark, make_docs, folder):
     assert not [i for i in flagged if i >= 35]
 
 
+def test_short_and_letters_only_secrets(spark, make_docs, folder):
+    draws = random.Random(7)
+    # All credentials here are made up for the test.
+    texts = [f"use {''.join(draws.choices(string.ascii_letters + string.digits, k=16))} here" for _ in range(30)]
+    texts += [f"use {''.join(draws.choices(string.ascii_letters, k=24))} here" for _ in range(30)]
+    texts += ["their responsibilities are the internationalisations of it"] * 200
+    got = {r["doc_id"]: r["spans"] for r in find_secrets(make_docs(list(enumerate(texts))), folder).collect()}
+    flagged = [i for i in got if got[i]]
+    assert sum(i < 30 for i in flagged) >= 27
+    assert sum(30 <= i < 60 for i in flagged) >= 27
+    assert not [i for i in flagged if i >= 60]
+
+
 def test_random_tokens_pass_the_tests():
     draws = random.Random(9)
     for alphabet in (string.digits + "abcdef", string.ascii_uppercase + "234567", string.ascii_letters + string.digits + "+/"):
