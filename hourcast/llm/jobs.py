@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm.decontaminate import find_matches
+from hourcast.llm.exactdedup import dedup_exact
 from hourcast.llm.hosts import Rule, judge_urls
 from hourcast.llm.linededup import dedup_lines
 from hourcast.llm.mixing import mix_sources
 from hourcast.llm.quality import judge_quality
+from hourcast.llm.search import rank_documents
 from hourcast.llm.secrets import find_secrets
 from hourcast.llm.sharding import interleave
 from hourcast.llm.simhash import near_duplicates as simhash_groups
-from hourcast.llm.text import count_words, row_hash, scratch_dir, stored, table, text_or_empty
+from hourcast.llm.text import count_words, row_id, scratch_dir, stored, table, text_or_empty
 from hourcast.llm.tokens import add_starts, checksums, read_tokens, write_tokens
 from hourcast.llm.warc import find_captures, index_captures, read_records, write_archives
+from hourcast.llm.whitening import fit_whitening, on_grid, whiten
 
 #: What is known of hosts before their links are followed.
 URL_RULES = [
@@ -77,7 +80,7 @@ def mixture_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mixture takes, repeated copies counted."""
     docs = table(spark, data_dir, "documents")
     path = scratch_dir(spark, "mixture")
-    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), row_hash(docs, 0).alias("unit"))
+    sized = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), row_id(docs).alias("unit"))
     sized = stored(sized, f"{path}/sizes")
     copies = mix_sources(sized, path)
     copies = copies.select(F.col("source").alias("mixed_source"), F.col("unit").alias("mixed_unit"), "source_size", "target", "copies")
@@ -135,3 +138,30 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     index_captures(spark, path)
     found = read_records(find_captures(pages.select("url"), path), path)
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document kept for every text, equal texts being those that differ in white space only."""
+    judged = dedup_exact(table(spark, data_dir, "documents"), scratch_dir(spark, "digests"))
+    return judged.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's first 16 whitened components, one row each."""
+    path = scratch_dir(spark, "whitening")
+    vectors = stored(on_grid(table(spark, data_dir, "embeddings")), f"{path}/grid")
+    model = fit_whitening(vectors, path)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], columns)
+    explained = F.lit([float(v) / model.trace if model.trace else 0.0 for v in model.values]) if len(model.values) else F.array(F.lit(0.0))
+    rows = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), scratch_dir(spark, "search"))

@@ -1,10 +1,11 @@
 """Removal of lines that earlier documents already hold, with levelled runs of line hashes.
 
-The lines seen so far are kept as sorted runs of 128-bit line hashes.  A new
-batch of documents is anti-joined with the runs, its unseen lines become a run
-of level 0, and when a level has ``fanout`` runs they are merged into one run
-of the next level.  A batch therefore reads O(log batches) runs and each hash
-is rewritten once per level.
+The lines seen so far are kept as runs of 128-bit line hashes, bucketed and sorted
+by hash.  A new batch of documents is merged with the runs where they lie, its
+unseen lines become a run of level 0, and when a level has ``fanout`` runs they are
+merged, bucket by bucket, into one run of the next level.  A batch therefore reads
+O(log batches) runs, none of which is shuffled or sorted again, and each hash is
+rewritten once per level.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.llm.buckets import BucketedTable, joined_in_place
 from hourcast.sources.store import read_text, write_text
 from hourcast.llm.text import SPACE, ascii_lower, stored, text_or_empty
 
@@ -48,17 +50,30 @@ class LineRuns:
     of each level, so a later application goes on where this one ended.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fanout: int = 3):
+    def __init__(self, spark: SparkSession, path: str, fanout: int = 3, buckets: int | None = None):
         self.spark, self.path, self.fanout = spark, path, fanout
-        self.levels: list[list[str]] = json.loads(read_text(spark, f"{path}/runs.json") or "[[]]")
+        known = json.loads(read_text(spark, f"{path}/runs.json") or "{}")
+        self.buckets: int = known.get("buckets") or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.levels: list[list[str]] = known.get("levels", [[]])
+
+    def _run(self, name: str) -> BucketedTable:
+        columns = "line_hash bigint, line_hash2 bigint, first_doc bigint"
+        return BucketedTable(self.spark, f"{self.path}/{name}", columns, KEY, self.buckets)
 
     def _write(self, level: int, rows: DataFrame) -> str:
         name = f"level={level}/run={uuid.uuid4().hex}"
-        rows.sortWithinPartitions(*KEY).write.parquet(f"{self.path}/{name}")
+        self._run(name).append(rows)
         return name
 
     def read(self, run: str) -> DataFrame:
-        return self.spark.read.schema("line_hash long, line_hash2 long, first_doc long").parquet(f"{self.path}/{run}")
+        return self._run(run).read()
+
+    def unseen(self, lines: DataFrame) -> DataFrame:
+        """(line_hash, line_hash2, first_doc) of the lines that no run holds."""
+        new = lines.groupBy(*KEY).agg(F.min("doc_id").alias("first_doc"))
+        for name in (name for level in self.levels for name in level):
+            new = new.join(self.read(name).select(*KEY), KEY, "left_anti")
+        return new
 
     def add(self, lines: DataFrame) -> DataFrame:
         """Add a batch of hashed lines and return those to remove.
@@ -67,23 +82,21 @@ class LineRuns:
         (every occurrence there stays); all its other lines are returned.
         Null ids count as one document that comes last.
         """
-        new = lines.groupBy(*KEY).agg(F.min("doc_id").alias("first_doc"))
-        for name in (name for level in self.levels for name in level):
-            new = new.join(self.read(name).select(*KEY), KEY, "left_anti")
-        run = self._write(0, new)
-        self.levels[0].append(run)
-        self._compact()
-        write_text(self.spark, f"{self.path}/runs.json", json.dumps(self.levels))
-        r = self.read(run).select(*[F.col(k).alias(f"run_{k}") for k in KEY], "first_doc")
+        with joined_in_place(self.spark, self.buckets):
+            run = self._write(0, self.unseen(lines))
+            self.levels[0].append(run)
+            first = self.read(run).select(*[F.col(k).alias(f"run_{k}") for k in KEY], "first_doc")
+            self._compact()
+        write_text(self.spark, f"{self.path}/runs.json", json.dumps({"buckets": self.buckets, "levels": self.levels}))
         same_line = functools.reduce(lambda a, b: a & b, [F.col(k) == F.col(f"run_{k}") for k in KEY])
-        return lines.join(r, same_line & F.col("doc_id").eqNullSafe(F.col("first_doc")), "left_anti")
+        return lines.join(first, same_line & F.col("doc_id").eqNullSafe(F.col("first_doc")), "left_anti")
 
     def _compact(self) -> None:
         level = 0
         while len(self.levels[level]) >= self.fanout:
-            # Runs share no hash, so merging them is a range partitioning and a sort.
+            # Runs share no hash and have the same buckets, so each bucket is merged on its own.
             merged = functools.reduce(DataFrame.unionByName, map(self.read, self.levels[level]))
-            run = self._write(level + 1, merged.repartitionByRange(*KEY))
+            run = self._write(level + 1, merged)
             self.levels[level] = []
             if level + 1 == len(self.levels):
                 self.levels.append([])

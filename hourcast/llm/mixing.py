@@ -95,7 +95,7 @@ def mix_sources(
 ) -> DataFrame:
     """Decide how many copies of each document the mixture takes.
 
-    ``units`` has the columns unit (a 64-bit hash of the row), source and size.
+    ``units`` has the columns unit (the row's id as text), source and size.
     Returns unit, source_size, target (those of its source) and copies, one row
     per distinct unit; equal rows are one unit and get equal copies.  The same
     rows and seed give the same copies on any partitioning.  Sizes of null or 0
@@ -122,7 +122,7 @@ def mix_sources(
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed + level), "unit"), 11) / float(1 << 53)
         todo = todo.withColumn("draw", draw).withColumn("group", F.pmod(F.xxhash64(F.lit(-seed - level), "unit"), F.col("groups")))
         done = todo.groupBy("source_no", "group").applyInPandas(
-            _round_group, "source_no int, unit long, unit_size double, p double, open boolean"
+            _round_group, "source_no int, unit string, unit_size double, p double, open boolean"
         )
         done = stored(done, f"{path}/level={level}")
         decided.append(done.where("not open").select("source_no", "unit", "p"))

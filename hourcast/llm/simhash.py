@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.text import row_hash, stored
+from hourcast.llm.text import row_id, stored
 from hourcast.session import ship_package
 
 #: Aimed-at number of distinct fingerprints in a leaf, and sampled fingerprints for each leaf.
@@ -197,14 +197,14 @@ def components(links: DataFrame, path: str) -> DataFrame:
 def near_duplicates(docs: DataFrame, path: str, shingle: int = 3, bits: int = 3) -> DataFrame:
     """(doc_id, unit, fingerprint, group, component_id) for every row of ``docs``.
 
-    unit is a hash of the row and group names the component: the smallest
+    unit identifies the row and group names the component: the smallest
     fingerprint reachable over links of at most ``bits`` differing bits.
     component_id is the smallest doc_id of the group, null if all are null.
     Texts without words, null ones too, have fingerprint 0 and are linked like
     any other.  An empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", row_hash(docs, 0).alias("unit"), fingerprints_of(shingle)(F.col("text").cast("binary")).alias("fingerprint"))
+    rows = docs.select("doc_id", row_id(docs).alias("unit"), fingerprints_of(shingle)(F.col("text").cast("binary")).alias("fingerprint"))
     rows = stored(rows, f"{path}/fingerprints")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), f"{path}/distinct")
     member = components(near_pairs(distinct.select("fingerprint"), path, bits), path)
@@ -216,9 +216,9 @@ def near_duplicates(docs: DataFrame, path: str, shingle: int = 3, bits: int = 3)
 
 
 def drop_near_duplicates(docs: DataFrame, path: str, shingle: int = 3, bits: int = 3) -> DataFrame:
-    """One row of each group of near duplicates: the smallest doc_id, null last, then the smallest row hash."""
+    """One row of each group of near duplicates: the smallest doc_id, null last, then the smallest row id."""
     found = near_duplicates(docs, path, shingle, bits)
     kept = found.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "unit")).alias("first"))
     kept = kept.select(F.col("first.unit").alias("kept_unit"))
-    rows = docs.select(F.struct("*").alias("doc"), row_hash(docs, 0).alias("kept_unit"))
+    rows = docs.select(F.struct("*").alias("doc"), row_id(docs).alias("kept_unit"))
     return rows.join(kept, "kept_unit", "left_semi").dropDuplicates(["kept_unit"]).select("doc.*")

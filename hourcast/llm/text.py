@@ -53,5 +53,26 @@ def count_words(text: Column) -> Column:
 
 
 def row_hash(df: DataFrame, seed: int) -> Column:
-    """A 64-bit hash of a whole row; equal rows have equal hashes."""
-    return F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns])
+    """A 64-bit hash of a whole row, for shuffling; equal rows have equal hashes.
+
+    Hashing skips nulls, so each column's null mark is hashed with it.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    return F.xxhash64(F.lit(seed), *columns, *[c.isNull() for c in columns])
+
+
+def row_id(df: DataFrame) -> Column:
+    """A 128-bit hash of a whole row as text; it identifies the row among many billions."""
+    return F.concat_ws("-", F.hex(row_hash(df, 0)), F.hex(row_hash(df, 1)))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """Inner join of ``rows`` with the one row of ``groups`` for their ``key``; ``size`` counts a group's rows.
+
+    Groups with over a thousandth of all ``total`` rows, at most a thousand, are
+    broadcast.  The others are small enough to be shuffled by key.
+    """
+    large = F.col(size) > total // 1000
+    hot = F.broadcast(groups.where(large))
+    rest = rows.join(hot.select(key), key, "left_anti").join(groups.where(~large), key)
+    return rows.join(hot, key).unionByName(rest)
