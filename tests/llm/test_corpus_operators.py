@@ -18,7 +18,7 @@ from hourcast.llm.hosts import Rule, judge_urls
 from hourcast.llm.mixing import mix_sources, round_pairwise, source_targets, take_copies
 from hourcast.llm.secrets import find_secrets, randomness
 from hourcast.llm.sharding import interleave
-from hourcast.llm.text import count_words, row_hash
+from hourcast.llm.text import count_words, row_id
 from hourcast.llm.tokens import PartEncoder, add_starts, read_tokens, write_tokens
 from hourcast.llm.warc import archive_files, find_captures, index_captures, read_records, write_archives
 
@@ -60,7 +60,7 @@ def test_mixture_comes_near_its_targets(spark, make_docs, folder):
     draws = random.Random(1)
     rows = [(i, "w " * draws.choice([0, 1, 20, 400]), draws.choice(["a", "a", "a", "b", None])) for i in range(3000)]
     docs = make_docs([*rows, (7, "the same row", "b"), (7, "the same row", "b"), (None, None, None)])
-    units = docs.withColumns({"unit": row_hash(docs, 0), "size": count_words(F.col("text"))})
+    units = docs.withColumns({"unit": row_id(docs), "size": count_words(F.col("text"))})
     copies = mix_sources(units, f"{folder}/a", group_rows=100)
     mixed = take_copies(docs, units, copies)
     assert mixed.columns == docs.columns
