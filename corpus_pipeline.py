@@ -14,7 +14,7 @@ from hourcast.llm.mixing import mix_sources, take_copies
 from hourcast.llm.quality import judge_quality
 from hourcast.llm.sharding import interleave
 from hourcast.llm.simhash import drop_near_duplicates
-from hourcast.llm.text import count_words, row_hash, scratch_dir, table
+from hourcast.llm.text import count_words, row_id, scratch_dir, table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources have their target weights."""
-    units = docs.withColumns({"unit": row_hash(docs, 0), "size": count_words(F.col("text"))})
+    units = docs.withColumns({"unit": row_id(docs), "size": count_words(F.col("text"))})
     return take_copies(docs, units, mix_sources(units.select("unit", "source", "size"), scratch_dir(spark, "mixture")))
 
 
