@@ -70,14 +70,16 @@ def parent_links(hosts: DataFrame) -> DataFrame:
     return up.union(up.select("to_host", "host")).withColumn("links", F.lit(1).cast("long"))
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, path: str, damping: float = 0.85, turns: int = 20) -> DataFrame:
-    """(host, trust, distrust) after ``turns`` steps of two personalised PageRanks.
+def spread_trust(edges: DataFrame, seeds: DataFrame, path: str, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """(host, trust, distrust): two personalised PageRanks, repeated until they settle.
 
     ``seeds`` has (host, trusted, blocked), numbers of pages.  Trust leaves a host
     along its links in proportion to their number; distrust leaves it against
-    their direction.  What would leave a host without links is lost.  Scores are
-    off by at most ``damping ** turns`` of the seeds' sum.  Each turn is one join
-    and one sum for both; every fifth is stored.
+    their direction.  What would leave a host without links is lost.  Scores only
+    grow from turn to turn.  They have settled when five turns have reached no
+    further host and added at most ``tolerance`` of the seeds' sum, so a host is
+    scored however many links it is from a seed.  Each turn is one join and one
+    sum for both; every fifth is stored.
     """
     total = seeds.agg(F.sum("trusted"), F.sum("blocked")).first()
     share = lambda c, n: (F.col(c) * ((1 - damping) / n) if n else F.lit(0.0)).cast("double")
@@ -89,15 +91,20 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, path: str, damping: float =
     flows = edges.join(out, "host").select(F.col("host").alias("from"), F.col("to_host").alias("to"), (F.col("links") / F.col("n")).alias("t"), none.alias("d"))
     against = edges.join(back, "to_host").select(F.col("to_host").alias("from"), F.col("host").alias("to"), none.alias("t"), (F.col("links") / F.col("n")).alias("d"))
     flows = stored(flows.union(against).groupBy("from", "to").agg(F.sum("t").alias("t"), F.sum("d").alias("d")), f"{path}/flows")
-    scores = start
-    for turn in range(1, turns + 1):
-        moved = flows.join(scores, F.col("from") == F.col("host")).select(
-            F.col("to").alias("host"), (damping * F.col("t") * F.col("trust")).alias("trust"), (damping * F.col("d") * F.col("distrust")).alias("distrust")
-        )
-        scores = moved.union(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if turn % 5 == 0 or turn == turns:
-            scores = stored(scores, f"{path}/turn={turn}")
-    return scores
+    scores, turn, before = start, 0, (0, 0, 0.0)
+    while True:
+        for _ in range(5):
+            moved = flows.join(scores, F.col("from") == F.col("host")).select(
+                F.col("to").alias("host"), (damping * F.col("t") * F.col("trust")).alias("trust"), (damping * F.col("d") * F.col("distrust")).alias("distrust")
+            )
+            scores = moved.union(start).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        turn += 5
+        scores = stored(scores, f"{path}/turn={turn}")
+        sums = F.coalesce(F.sum(F.col("trust") + F.col("distrust")), none)
+        now = tuple(scores.agg(F.count_if(F.col("trust") > 0), F.count_if(F.col("distrust") > 0), sums).first())
+        if now[:2] == before[:2] and now[2] - before[2] <= tolerance:
+            return scores
+        before = now
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], path: str, max_distrust: float = 0.5) -> DataFrame:

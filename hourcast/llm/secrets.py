@@ -36,9 +36,14 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_TOKEN = 14
 TOKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_TOKEN},}}")
 
+#: Tokens that look like a word or a number; shorter ones than WORDS_UNTIL are never reported.
+WORD = re.compile(r"[A-Za-z]?[a-z]+|[A-Z]+|[0-9]+")
+WORDS_UNTIL = 40
+
 #: Alphabets a token may be encoded in, from the smallest: name, pattern of all its characters, number of characters.
 ENCODINGS = (
     ("hex", re.compile(r"[0-9a-f]+|[0-9A-F]+"), 16),
+    ("letters", re.compile(r"[a-z]+|[A-Z]+"), 26),
     ("base32", re.compile(r"[A-Z2-7]+=*"), 32),
     ("base36", re.compile(r"[0-9a-z]+|[0-9A-Z]+"), 36),
     ("base62", re.compile(r"[0-9A-Za-z]+"), 62),
@@ -64,7 +69,7 @@ def chi_squared_tail(x: float, df: int) -> float:
 
 def character_classes(size: int) -> dict[str, int]:
     """Characters of each class in an alphabet of that size."""
-    return {16: {"digit": 10, "letter": 6}, 32: {"digit": 6, "letter": 26}, 36: {"digit": 10, "letter": 26}}.get(
+    return {16: {"digit": 10, "letter": 6}, 26: {"letter": 26}, 32: {"digit": 6, "letter": 26}, 36: {"digit": 10, "letter": 26}}.get(
         size, {"digit": 10, "upper": 26, "lower": 26} | ({"other": 2} if size == 64 else {})
     )
 
@@ -92,7 +97,7 @@ def randomness(token: str) -> float:
     kinds = np.where(digit, 0, np.where(upper, 1, np.where(lower | (size <= 36), 2, 3)))
     same = sum((k / size) ** 2 for k in character_classes(size).values())
     changes = int((kinds[1:] != kinds[:-1]).sum())
-    runs = math.erfc(abs(changes - (n - 1) * (1 - same)) / math.sqrt(2 * (n - 1) * same * (1 - same)))
+    runs = math.erfc(abs(changes - (n - 1) * (1 - same)) / math.sqrt(2 * (n - 1) * same * (1 - same))) if same < 1 else 1.0
     # Correlation of neighbours.
     centred = codes - codes.mean()
     spread = float((centred**2).sum())
@@ -111,6 +116,8 @@ def random_candidates(text: str, known: list[tuple[int, str, int]]) -> list[tupl
     found = []
     for m in TOKEN.finditer(text):
         token = m[0]
+        if len(token) < WORDS_UNTIL and WORD.fullmatch(token):
+            continue
         if any(start < m.end() and m.start() < end for start, _, end in known):
             continue
         step = min(STEPS, int(-10 * math.log10(max(randomness(token), 1e-300))))
@@ -154,7 +161,8 @@ def find_secrets(docs: DataFrame, path: str, share: float = 0.01) -> DataFrame:
     """(doc_id, spans) for every row of ``docs``: structs with start, kind and end, ordered by start and kind.
 
     Known forms are always reported.  A further token is reported as ``random``
-    where randomness is not rejected; at most ``share`` of the tokens cleared in
+    where randomness is not rejected, unless it is a word or a number of fewer than
+    WORDS_UNTIL characters: no test tells those from random ones.  At most ``share`` of the tokens cleared in
     a length class are expected to be random.  Positions count characters, with
     the end exclusive.  A null or empty text has no spans.
     """

@@ -1,6 +1,6 @@
 """Web archives (WARC) with a two-level capture index.
 
-Every record is a gzip member of its own.  The capture index sorts the records'
+Every record is a gzip member of its own, as WARC 1.1 (ISO 28500) asks.  The capture index sorts the records'
 reversed-host url keys (``com,example,www)/path``) into compressed blocks; a sparse
 directory holds the first key of each block.  A url is found by binary search in
 the directory, then in one block, and its record is read as a range of one
@@ -12,18 +12,18 @@ from __future__ import annotations
 import base64
 import bisect
 import gzip
-import hashlib
 import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 
-import numpy as np
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm.text import stored
+from hourcast.llm.text import join_groups, stored
 from hourcast.session import ship_package
 
 #: A gzip member without content; the text writer puts it between records, where it changes nothing.
@@ -31,42 +31,64 @@ EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 #: Least number of captures in a compressed block, and about the most blocks: larger indexes get larger blocks.
 BLOCK_ROWS, MAX_BLOCKS = 1000, 100_000
 
+#: Size at which an archive file is full.
+FILE_BYTES = 32 << 20
+
+#: What a revisit record says of itself: it repeats the payload of another record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 CAPTURE = "key string, page_id long, file string, offset long, length long"
 
 
+def target_uri(url: str | None) -> str:
+    """The url as a record names it: without spaces and control characters, and ``about:blank`` if null or empty."""
+    return re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "") or "about:blank"
+
+
 def url_key(url: str | None) -> str:
-    """The url without its scheme, host labels reversed, in lower case up to the path; empty for null."""
-    host, slash, path = (url or "").partition("://")[2].partition("/")
-    return ",".join(reversed(host.lower().split("."))) + ")" + slash + path if host else (url or "")
+    """The record's url without its scheme, host labels reversed, in lower case up to the path."""
+    uri = target_uri(url)
+    host, slash, path = uri.partition("://")[2].partition("/")
+    return ",".join(reversed(host.lower().split("."))) + ")" + slash + path if host else uri
 
 
-def payload_digest(payload: bytes) -> str:
-    return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+def page_name(page_id: int | None) -> str:
+    return f"<urn:page:{'none' if page_id is None else page_id}>"
 
 
-def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None) -> bytes:
-    """One compressed WARC record; a revisit names the page it repeats and has no payload."""
-    name = lambda page: f"<urn:page:{page}>"
-    clean = re.sub(r"[\r\n]", lambda m: f"%{ord(m[0]):02X}", url or "")
+def page_of(name: str) -> int | None:
+    number = name.removeprefix("<urn:page:").removesuffix(">")
+    return None if number == "none" else int(number)
+
+
+def record_bytes(page_id: int | None, url: str | None, payload: bytes | None, sha1: str, size: int, refers_to: int | None, date: str) -> bytes:
+    """One compressed record of an HTTP response; a revisit has its header only and names the page it repeats."""
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
+    block = http + (payload or b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": name("" if page_id is None else page_id),
-        "WARC-Target-URI": clean,
-        "WARC-Payload-Digest": f"sha1:{digest}",
-        "WARC-Payload-Length": size,
-        "WARC-Refers-To": None if refers_to is None else name(refers_to),
-        "Content-Type": "text/html",
-        "Content-Length": len(payload),
+        "WARC-Record-ID": page_name(page_id),
+        "WARC-Date": date,
+        "WARC-Target-URI": target_uri(url),
+        "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(sha1)).decode()}",
     }
-    head = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None)
-    return gzip.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + payload + b"\r\n\r\n", 6, mtime=0)
+    if refers_to is not None:
+        fields |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": page_name(refers_to)}
+    fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
+    head = "".join(f"{k}: {v}\r\n" for k, v in fields.items())
+    return gzip.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n", 6, mtime=0)
+
 
+def header(lines: bytes) -> dict[str, str]:
+    return dict(line.split(": ", 1) for line in lines.decode().split("\r\n")[1:])
 
-def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
-    """The header fields and the payload of an uncompressed record."""
+
+def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
+    """The header fields of an uncompressed record, those of its HTTP response, and the payload."""
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[: int(fields["Content-Length"])]
+    fields = header(head)
+    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
+    return fields, header(http), payload
 
 
 def members(archive: bytes) -> Iterator[tuple[int, int, bytes]]:
@@ -86,47 +108,50 @@ def members(archive: bytes) -> Iterator[tuple[int, int, bytes]]:
         start = end
 
 
-def page_of(name: str) -> int | None:
-    number = name.removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
-
-
-def digests(payloads: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame({"digest": [payload_digest(p) for p in payloads], "size": [len(p) for p in payloads]})
-
-
-def records(page: pd.Series, url: pd.Series, payload: pd.Series, digest: pd.Series, size: pd.Series, refers: pd.Series) -> pd.Series:
-    whole = lambda v: None if v is None or v != v else int(v)
-    return pd.Series([record_bytes(whole(i), u, p or b"", d, int(n), whole(r)) for i, u, p, d, n, r in zip(page, url, payload, digest, size, refers, strict=True)])
-
-
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, records_per_file: int = 10_000) -> None:
+def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, file_bytes: int = FILE_BYTES, date: str | None = None) -> None:
     """Write one record for each row of ``pages`` (page_id, url, html) to gzip files under ``path``/archives.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one
     with the smallest page_id holds the payload and the others are revisits of
     it.  A null html is an empty payload.  Rows that repeat that page_id with
     the same payload are responses too; null ids are revisits if any id exists.
+    A file is closed by the record that brings it to ``file_bytes``.  ``date`` is
+    when the pages were captured (UTC, as 2024-01-31T00:00:00Z), now if not given.
     """
     ship_package(pages.sparkSession)
+    date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    # Page ids travel as text: a null among numbers would turn them into floating point.
-    pages = pages.select("page_id", "url", payload.alias("payload")).withColumn("d", F.pandas_udf(digests, "digest string, size long")("payload"))
-    pages = pages.select("page_id", "url", "payload", "d.digest", "d.size")
-    first = stored(pages.select("digest", "page_id"), f"{path}/digests").groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    first = first.where("n > 1 and first is not null").select(F.col("digest").alias("repeated"), "first")
-    linked = pages.join(first, F.col("digest") == F.col("repeated"), "left")
+    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"), F.octet_length(payload).alias("size"))
+    digests = stored(rows.select("sha1", "page_id"), f"{path}/digests")
+    first = digests.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
+    linked = join_groups(rows, first, "sha1", "copies", digests.count())
     refers = F.when((F.col("size") >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
-    text = lambda c: c.cast("string")
-    written = linked.withColumn("refers", refers).withColumn("payload", F.when(F.col("refers").isNull(), F.col("payload")))
-    record = F.pandas_udf(records, "binary")(text(F.col("page_id")), "url", "payload", "digest", "size", text(F.col("refers")))
-    written.select(record.cast("string")).write.options(
-        lineSep=EMPTY_MEMBER.decode("latin-1"), encoding="ISO-8859-1", maxRecordsPerFile=records_per_file
+    # Ids travel as text: a null among numbers would turn them into floating point.
+    written = linked.withColumn("refers", refers).select(
+        F.col("page_id").cast("string"), "url", F.when(F.col("refers").isNull(), F.col("payload")).alias("payload"), "sha1", "size", F.col("refers").cast("string")
+    )
+
+    def pack(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        whole = lambda number: None if number is None else int(number)
+        file, size = [], 0
+        for batch in batches:
+            for page, url, payload, sha1, length, refers in batch.itertuples(index=False):
+                file.append(record_bytes(whole(page), url, payload, sha1, length, whole(refers), date))
+                size += len(file[-1])
+                if size >= file_bytes:
+                    yield pd.DataFrame({"value": [b"".join(file)]})
+                    file, size = [], 0
+        if file:
+            yield pd.DataFrame({"value": [b"".join(file)]})
+
+    # Each packed value is one line and one file; the text writer adds bytes as they are.
+    written.mapInPandas(pack, "value binary").select(F.col("value").cast("string")).write.options(
+        lineSep=EMPTY_MEMBER.decode("latin-1"), encoding="ISO-8859-1", maxRecordsPerFile=1
     ).text(f"{path}/archives")
 
 
 def archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """(file, content) of the archive files; each holds a bounded number of records."""
+    """(file, content) of the archive files; each has a bounded size."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{path}/archives")
     return files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
 
@@ -140,7 +165,7 @@ def index_captures(spark: SparkSession, path: str) -> None:
             for file, content in zip(batch["file"], batch["content"], strict=True):
                 rows = []
                 for offset, length, data in members(content):
-                    fields, _ = parse_record(data)
+                    fields, _, _ = parse_record(data)
                     rows.append((url_key(fields["WARC-Target-URI"]), page_of(fields["WARC-Record-ID"]), file, offset, length))
                 frame = pd.DataFrame(rows, columns=["key", "page_id", "file", "offset", "length"])
                 yield frame.astype({"page_id": "Int64"})
@@ -191,7 +216,7 @@ def find_captures(urls: DataFrame, path: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def keys_of(values: pd.Series) -> pd.Series:
-        return pd.Series([url_key(re.sub(r"[\r\n]", lambda m: f"%{ord(m[0]):02X}", u or "")) for u in values], dtype="object")
+        return pd.Series([url_key(u) for u in values], dtype="object")
 
     # At most MAX_BLOCKS rows, and one more for each partition the index was written from.
     directory = spark.read.parquet(f"{path}/directory").orderBy("first_key", "last_key", "block_file", "block_row").toPandas()
@@ -226,28 +251,34 @@ def find_captures(urls: DataFrame, path: str) -> DataFrame:
 def read_records(captures: DataFrame, path: str) -> DataFrame:
     """(page_id, url, record_type, payload_digest, payload_bytes, refers_to, payload) of captures.
 
-    The ranges are grouped by archive file, and only files with a wanted range are opened.
+    Each record is read as its range of bytes.  The tasks open the files
+    themselves, so the storage must be one that Arrow knows (local or mounted
+    folders, HDFS, S3, Google or Azure storage).
     """
-    spark = captures.sparkSession
-    wanted = captures.groupBy(F.col("file").alias("in_file")).agg(F.collect_list(F.struct("offset", "length")).alias("ranges"))
+    ship_package(captures.sparkSession)
+    folder = re.sub("^file:/+", "/", f"{path}/archives")
+    names = ["page_id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"]
 
-    def cut(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+    def read(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        storage, root = fs.FileSystem.from_uri(folder)
+        name, file = None, None
         for batch in batches:
-            for content, ranges in zip(batch["content"], batch["ranges"], strict=True):
-                for part in np.array_split(np.arange(len(ranges)), -(-len(ranges) // 500)):
-                    rows = []
-                    for r in (ranges[i] for i in part):
-                        fields, payload = parse_record(zlib.decompress(content[r["offset"] : r["offset"] + r["length"]], 31))
-                        refers = fields.get("WARC-Refers-To")
-                        rows.append((
-                            page_of(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], fields["WARC-Type"],
-                            fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["WARC-Payload-Length"]),
-                            None if refers is None else page_of(refers), payload,
-                        ))
-                    names = ["page_id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"]
-                    yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
-
-    files = archive_files(spark, path).join(wanted, F.col("file") == F.col("in_file"))
-    return files.select("content", "ranges").mapInPandas(
-        cut, "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
+            for start in range(0, len(batch), 500):
+                rows = []
+                for wanted, offset, length in batch[start : start + 500].itertuples(index=False):
+                    if wanted != name:
+                        name, file = wanted, storage.open_input_file(f"{root}/{wanted}")
+                    fields, http, payload = parse_record(zlib.decompress(file.read_at(length, offset), 31))
+                    refers = fields.get("WARC-Refers-To")
+                    rows.append((
+                        page_of(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], fields["WARC-Type"],
+                        fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(http["Content-Length"]),
+                        None if refers is None else page_of(refers), payload,
+                    ))
+                yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+
+    # Neighbouring ranges of a file are read by one task, in order.
+    near = captures.repartition("file", F.floor(F.col("offset") / (8 << 20))).sortWithinPartitions("file", "offset")
+    return near.select("file", "offset", "length").mapInPandas(
+        read, "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
     )
