@@ -1,8 +1,9 @@
 """Plain single-process versions of the text operators, for comparison on small tables."""
 
 import hashlib
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import xxhash
@@ -110,3 +111,31 @@ def known_secrets(text):
     ]):
         found += [(m.start(), place, kind, m.end()) for m in pattern.finditer(text) if fits(m)]
     return sorted(found)
+
+
+def exact_duplicates(docs):
+    """docs: [(doc_id, text)] -> [(doc_id, keep_id, group_size, sha256 of the text without white space)]"""
+    bare = lambda t: re.sub(r"[\x20\x09-\x0D]", "", t or "")
+    groups = defaultdict(list)
+    for d, t in docs:
+        groups[bare(t)].append((-len(t or ""), d is None, d or 0, d))
+    return [(d, min(groups[bare(t)])[3], len(groups[bare(t)]), sha256(bare(t))) for d, t in docs]
+
+
+def ranked_documents(docs, items, k=10):
+    """-> [(item_id, rank, doc_id, score)]"""
+    terms = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(t or ""))
+    held = [(d, Counter(terms(t))) for d, t in docs]
+    held = [(d, c) for d, c in held if c]
+    length, df = sum(sum(c.values()) for _, c in held), Counter(t for _, c in held for t in c)
+    weight = lambda t: math.floor(1000 * math.log((2 * len(held) + 2) / (2 * df[t] + 1)))
+    out = []
+    for item, text in items:
+        scored = []
+        for d, c in held:
+            m = 100 - 90 + 90 * sum(c.values()) * len(held) // length
+            score = sum(weight(t) * (10**9 * c[t] // (1000 * c[t] + 8 * m)) for t in set(terms(text)) if t in c)
+            if score > 0:
+                scored.append((-score, d is None, d or 0, d))
+        out += [(item, rank, s[3], -s[0]) for rank, s in enumerate(sorted(scored)[:k], 1)]
+    return out

@@ -1,8 +1,11 @@
 """Mixing, sharding, token files, secrets, archives and url filters on small tables."""
 
+import base64
 import gzip
+import hashlib
 import os
 import random
+import re
 import string
 from collections import Counter
 from pathlib import Path
@@ -180,7 +183,7 @@ def test_archives_round_trip(spark, folder):
         (8, "http://x.org/long", "<p>" * 200_000),
         (None, "http://x.org/\r\nnull", "same"),
     ]
-    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, records_per_file=3)
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder, file_bytes=300)
     index_captures(spark, folder)
     urls = spark.createDataFrame([(u,) for _, u, _ in pages], "url string")
     got = {r["page_id"]: r for r in read_records(find_captures(urls, folder), folder).collect()}
@@ -196,6 +199,38 @@ def test_archives_round_trip(spark, folder):
     assert [(r["key"], r["page_id"]) for r in one] == [("com,example,www)/a", 5)]
 
 
+def test_archives_follow_the_standard(spark, folder):
+    pages = [(i, f"http://x.org/{i} é", "same" if i % 3 == 0 else f"<p>{i}é</p>") for i in range(20)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    write_archives(frame.coalesce(1), folder, file_bytes=1000, date="2024-01-31T00:00:00Z")
+    files = [bytes(r["content"]) for r in archive_files(spark, folder).collect()]
+    assert len(files) > 3 and max(map(len, files)) < 1600
+    data, seen = b"".join(gzip.decompress(f) for f in files), []
+    while data:
+        # Version line, named fields, empty line, block of Content-Length bytes, two line ends.
+        head, _, rest = data.partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(re.fullmatch(r"([!#-'*+.^-z|~0-9A-Z-]+): ?(.*)", line).groups() for line in lines)
+        size = int(fields["Content-Length"])
+        block, data = rest[:size], rest[size + 4 :]
+        assert version == "WARC/1.1" and rest[size : size + 4] == b"\r\n\r\n"
+        assert {"WARC-Record-ID", "WARC-Date", "WARC-Type", "WARC-Target-URI"} <= fields.keys()
+        assert fields["WARC-Date"] == "2024-01-31T00:00:00Z" and " " not in fields["WARC-Target-URI"]
+        assert fields["Content-Type"].startswith("application/http")
+        http, _, payload = block.partition(b"\r\n\r\n")
+        assert http.startswith(b"HTTP/1.1 200 OK\r\n")
+        page = int(fields["WARC-Record-ID"].removeprefix("<urn:page:").removesuffix(">"))
+        seen.append(page)
+        html = pages[page][2].encode()
+        assert fields["WARC-Payload-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(html).digest()).decode()
+        if fields["WARC-Type"] == "revisit":
+            assert page % 3 == 0 and fields["WARC-Refers-To"] == "<urn:page:0>" and fields["WARC-Profile"].endswith("identical-payload-digest")
+            assert payload == b""
+        else:
+            assert payload == html
+    assert sorted(seen) == list(range(20))
+
+
 def test_empty_archive(spark, folder):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     index_captures(spark, folder)
@@ -231,6 +266,20 @@ def test_url_rules_and_trust(spark, folder):
     }
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark, folder):
+    # Each host links to the next; the last one is blocked.
+    pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">next</a>') for i in range(30)] + [(30, "http://h30.net/bad", None)]
+    got = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), [Rule("net", "/bad", False)], folder)
+    assert [r["page_id"] for r in got.where("allowed").collect()] == []
+
+
+def test_words_are_no_secrets(spark, make_docs, folder):
+    draws = random.Random(3)
+    texts = [f"{draws.choice(['withantionanes', 'Thanesenheonsted', 'ERANWHTIONTHLY', '12345678901234'])} and more" for _ in range(50)]
+    got = find_secrets(make_docs(list(enumerate(texts))), folder)
+    assert got.where("size(spans) > 0").count() == 0
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{data}/documents.parquet")
