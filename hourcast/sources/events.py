@@ -1,42 +1,40 @@
 """The date-partitioned event table, written batch by batch and safe to resume.
 
-Layout under the table folder::
-
-    batch=<name>/version=<id>/event_date=<date>/part-*.parquet   one folder per written batch
-    _batches/<name>.json      the batch's last complete version and its input, written after it
-    _manifest.json            the versions that form the table
-
-A batch is the unit of work and is always written to a new folder.  The table
-changes only when the manifest is replaced, after every batch of a load is
-complete: a load that stops leaves the table as it was, and the next one keeps
-the batches whose input (files with size and time, and the selection from them)
-is unchanged.  Rows keep their own ``event_date``, so late rows of a later file
-land under the dates they belong to.
+Every batch is a table of its own in a :class:`~hourcast.sources.store.Store`
+under the table folder, partitioned by date, and ``_manifest.json`` lists the
+versions that form the event table.  The table changes only when that list is
+replaced, after every batch of a load is complete: a load that stops leaves the
+table as it was, and the next one keeps the batches whose input is unchanged.
+Rows keep their own ``event_date``, so late rows of a later file land under the
+dates they belong to.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import KEY
-from hourcast.sources.store import file_status, path_exists, read_text, write_text
+from hourcast.sources.store import Store, path_exists
 from hourcast.sources.trips import EVENT_DATE, EVENT_TIME, normalize_events, with_event_date
 
 EVENT_COLUMNS = (EVENT_TIME, KEY, EVENT_DATE)
 
 
-def _fingerprint(name: str, df: DataFrame, extra=None) -> str:
-    """Identity of a batch's input: its files with size and time, the rows selected from them, and an optional version."""
-    files = [[f, *file_status(df.sparkSession, f)] for f in sorted(df.inputFiles())]
-    # The plan's text is the same in every application; its semantic hash is not.
-    plan = df._jdf.queryExecution().analyzed().canonicalized().toString()
-    selection = hashlib.sha1(plan.encode()).hexdigest()
-    return json.dumps({"batch": name, "files": files, "selection": selection, "extra": extra}, sort_keys=True)
+def input_identity(rows: DataFrame) -> dict:
+    """What ``rows`` are read from: the number of files and rows, and one hash of all files' paths, sizes, times and rows.
+
+    Spark finds the files while it scans, so the driver's work does not grow with
+    their number.  Rows that come from no file are identified by their values.
+    """
+    try:
+        files = rows.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    except AnalysisException:
+        files = rows
+    counted = files.groupBy(*files.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    found = counted.agg(F.count(F.lit(1)), F.sum("_rows"), F.bit_xor(F.xxhash64(*counted.columns))).first()
+    return {"parts": found[0], "rows": found[1] or 0, "hash": found[2] or 0}
 
 
 class EventTable:
@@ -44,46 +42,38 @@ class EventTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _marker(self, name: str) -> str:
-        return f"{self.path}/_batches/{name}.json"
+        self.store = Store(spark, path)
 
     def batch_path(self, name: str) -> str:
-        return f"{self.path}/batch={name}"
+        return self.store.path(f"batch={name}")
 
-    def _versions(self) -> dict[str, str]:
-        text = read_text(self.spark, f"{self.path}/_manifest.json")
-        return {} if text is None else json.loads(text)["batches"]
+    def _folders(self) -> dict[str, str]:
+        return (self.store.get_json("_manifest.json") or {"batches": {}})["batches"]
 
     def manifest(self) -> list[str]:
         """The names of the batches that form the table."""
-        return sorted(self._versions())
+        return sorted(self._folders())
 
-    def _set_manifest(self, versions: dict[str, str]) -> None:
-        write_text(self.spark, f"{self.path}/_manifest.json", json.dumps({"batches": versions}))
-
-    def _complete(self, name: str) -> dict:
-        return json.loads(read_text(self.spark, self._marker(name)) or "{}")
-
-    def write_batch(self, name: str, events: DataFrame, fingerprint: str) -> bool:
+    def write_batch(self, name: str, events: DataFrame) -> bool:
         """Write one batch of normalised events unless its last version has the same input.
 
         Returns True when the batch was written.
         """
-        if self._complete(name).get("fingerprint") == fingerprint:
+        made_from = input_identity(events)
+        if self.store.exists(f"batch={name}", made_from):
             return False
         rows = with_event_date(events.select(EVENT_TIME, KEY))
-        version = f"version={uuid.uuid4().hex}"
         # No shuffle before the write: each scan task writes its own rows under
         # their dates.  Source files are ordered by time, so a task touches few
         # dates, and a date holding a large share of all rows is spread over
         # every task that reads it rather than gathered into one.
-        rows.write.partitionBy(EVENT_DATE).parquet(f"{self.batch_path(name)}/{version}")
-        write_text(self.spark, self._marker(name), json.dumps({"fingerprint": fingerprint, "version": version}))
+        self.store.replace(f"batch={name}", rows.write.partitionBy(EVENT_DATE).parquet, made_from)
         return True
 
-    def load(self, batches: dict[str, DataFrame], versions: dict | None = None, stop_after: int | None = None) -> list[str]:
+    def _set_manifest(self, names: list[str]) -> None:
+        self.store.put_json("_manifest.json", {"batches": {name: self.store.current_path(f"batch={name}") for name in names}})
+
+    def load(self, batches: dict[str, DataFrame], stop_after: int | None = None) -> list[str]:
         """Replace the table with the given batches, resuming any that are complete.
 
         ``batches`` maps a batch name to its normalised events.  The manifest
@@ -93,30 +83,27 @@ class EventTable:
         """
         written = []
         for name in sorted(batches):
-            fp = _fingerprint(name, batches[name], (versions or {}).get(name))
             if stop_after is not None and len(written) >= stop_after:
                 return written
-            if self.write_batch(name, batches[name], fp):
+            if self.write_batch(name, batches[name]):
                 written.append(name)
-        self._set_manifest({name: self._complete(name)["version"] for name in batches})
+        self._set_manifest(list(batches))
         return written
 
-    def append(self, name: str, events: DataFrame, version=None) -> bool:
+    def append(self, name: str, events: DataFrame) -> bool:
         """Add one batch (a newly arrived file) to the table; adding it again changes nothing."""
-        fp = _fingerprint(name, events, version)
-        wrote = self.write_batch(name, events, fp)
-        self._set_manifest(self._versions() | {name: self._complete(name)["version"]})
+        wrote = self.write_batch(name, events)
+        self._set_manifest([*self.manifest(), name])
         return wrote
 
     def read(self) -> DataFrame:
         """The table as (pickup_datetime, pickup_location_id, event_date), manifest batches only."""
-        versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"no complete event table at {self.path}")
-        paths = [f"{self.batch_path(name)}/{version}" for name, version in versions.items()]
+        paths = list(self._folders().values())
+        if not paths:
+            raise FileNotFoundError(f"no complete event table at {self.store.root}")
         if missing := [p for p in paths if not path_exists(self.spark, p)]:
             raise FileNotFoundError(f"batches of the event table are missing: {missing}")
-        return self.spark.read.option("basePath", self.path).parquet(*paths).select(*EVENT_COLUMNS)
+        return self.spark.read.option("basePath", self.store.root).parquet(*paths).select(*EVENT_COLUMNS)
 
 
 def batch_name_of_file(source_file_col, pattern: str = r"^trips_(\d{4})-\d{2}"):

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -50,6 +49,12 @@ def _jvm_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path: with its file system, and absolute."""
+    p, fs = _jvm_path(spark, path)
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p, fs = _jvm_path(spark, path)
     return bool(fs.exists(p))
@@ -128,6 +133,11 @@ class Store:
         current = self.get_json(f"{name}/_current.json")
         return current is not None and (origin is None or current["origin"] == origin)
 
+    def origin(self, name: str) -> dict | None:
+        """What the current version of ``name`` was made from; None if there is none."""
+        current = self.get_json(f"{name}/_current.json")
+        return None if current is None else current["origin"]
+
     def current_path(self, name: str) -> str:
         """The folder of the current version of a table or model."""
         current = self.get_json(f"{name}/_current.json")
@@ -146,6 +156,17 @@ class Store:
         self.replace(name, df.write.partitionBy(*partition_by).parquet if partition_by else df.write.parquet, origin)
         return self.read(name)
 
+    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: str, origin: dict | None = None) -> DataFrame:
+        """Replace those partitions of table ``name`` that ``df`` has rows of, inside the current version.
+
+        All other partitions keep their files.  Repeating a stopped write gives
+        the same table.
+        """
+        path = self.current_path(name)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+        self.put_json(f"{name}/_current.json", {"folder": path.rsplit("/", 1)[1], "origin": origin})
+        return self.read(name)
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(name))
 
@@ -163,7 +184,8 @@ class Store:
 def default_store(spark: SparkSession, data_dir: str) -> Store:
     """The store of a run over the tables in ``data_dir``, inside the shared folder.
 
-    Later applications with the same shared folder find it again.
+    Later applications with the same shared folder find it again, whatever
+    folder they are started in.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:12]
     return Store(spark, f"{shared_dir(spark)}/hourcast/{tag}")

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from hourcast.config import KEY, TS, Y, ForecastConfig
 from hourcast.functions import hour_floor
 from hourcast.operators import incremental
-from hourcast.operators.features import build_features
-from hourcast.operators.panel import densify, scan_time_range
+from hourcast.operators.panel import scan_time_range
 from hourcast.operators.profiling import monthly_coverage
 from hourcast.sources.store import Store
 from hourcast.sources.trips import TRIP_TIME, TRIP_ZONE, normalize_events, with_event_date
@@ -82,7 +81,7 @@ class _CountsSink:
     """foreachBatch sink: replace updated (zone, hour) totals in the stored counts."""
 
     def __init__(self, store: Store, on_commit=None):
-        self.table = incremental.SnapshotTable(store)
+        self.table = incremental.MergedTable(store)
         self.on_commit = on_commit
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -124,7 +123,7 @@ def stream_monthly_coverage(
 ):
     """Keep trips per (year, month) current; the whole small result is replaced per batch."""
     cov = monthly_coverage(read_trip_stream(spark, source, max_files_per_trigger), cfg.start)
-    table = incremental.SnapshotTable(store.sub("coverage"))
+    table = incremental.MergedTable(store.sub("coverage"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
@@ -149,22 +148,16 @@ def stream_feature_table(
 ):
     """Keep the stored feature table current while trips stream in.
 
-    After each batch's counts are merged, only the zones that batch touched
-    are rebuilt from the stored counts and swapped into the feature table.
+    After each batch's counts are merged, the months whose features depend on
+    them are rebuilt from the stored counts.
     """
-    features = incremental.SnapshotTable(store.sub("features"))
+    features = incremental.MonthlyFeatures(store.sub("features"))
     counts_store = store.sub("counts")
 
     def rebuild(updated: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id}"
-        if features.has(name):
-            return
-        counts = incremental.SnapshotTable(counts_store).read()
-        touched = updated.select(KEY).distinct()
-        fresh = build_features(densify(counts.join(touched, KEY, "left_semi"), cfg.start, cfg.end), flags, cfg)
-        old = features.read()
-        merged = fresh if old is None else old.join(touched, KEY, "left_anti").unionByName(fresh.select(*old.columns))
-        features.commit(merged, name)
+        if not features.has(name):
+            features.refresh(incremental.MergedTable(counts_store).read(), updated.select(KEY, TS), flags, cfg, name)
 
     sink = _CountsSink(counts_store, on_commit=rebuild)
     counts = _zone_hour_counts(read_trip_stream(spark, source, max_files_per_trigger), cfg)
@@ -176,8 +169,8 @@ def stream_feature_table(
         return query
     # A restart can find the counts already committed for a batch whose
     # feature rebuild did not finish; catch the features up to the counts.
-    missing = [n for n in sink.table.state()["applied"] if not features.has(n)]
+    missing = [n for n in sink.table.applied() if not features.has(n)]
     if missing:
         counts = sink.table.read()
-        features.commit(build_features(densify(counts, cfg.start, cfg.end), flags, cfg), missing)
+        features.refresh(counts, counts.select(KEY, TS), flags, cfg, *missing)
     return features.read()

@@ -86,7 +86,7 @@ def test_stream_feature_table_matches_a_rebuild(spark, scratch):
 
 
 def test_counts_stream_can_keep_running(spark, scratch):
-    from hourcast.operators.incremental import SnapshotTable
+    from hourcast.operators.incremental import MergedTable
 
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
@@ -104,4 +104,4 @@ def test_counts_stream_can_keep_running(spark, scratch):
     finally:
         query.stop()
     events = normalize_events(read_table(spark, data_dir("sf0.001"), "trip_records"))
-    assert _same(SnapshotTable(store.sub("counts")).read(), hourly_counts(events, DEFAULT.start, DEFAULT.end))
+    assert _same(MergedTable(store.sub("counts")).read(), hourly_counts(events, DEFAULT.start, DEFAULT.end))
