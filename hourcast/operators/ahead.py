@@ -1,65 +1,76 @@
-"""Forecasts for hours after the history: a tree model that reads its own forecasts as counts."""
+"""Forecasts further ahead than one hour: a model that reads its own forecasts as counts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from datetime import date, datetime
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.config import KEY, PREDICTION, TS, Y, ForecastConfig
+from hourcast.config import KEY, PREDICTION, TS, ForecastConfig, Y
 from hourcast.functions import ntz_literal
-from hourcast.operators.trees import ZONE_INDEX, feature_names
+from hourcast.operators.features import calendar_columns
+from hourcast.operators.trees import predict
 
-
-def tree_value(tree: dict, x: list[float]) -> float:
-    """What one tree of the ensemble adds to the prediction of the feature values ``x``."""
-    node = 0
-    while tree["left"][node] >= 0:
-        value, split = x[tree["feature"][node]], tree["values"][node]
-        left = value in split if tree["categorical"][node] else value <= split[0]
-        node = tree["left" if left else "right"][node]
-    return tree["weight"] * tree["prediction"][node]
+#: Hours forecast between two stored steps, which cut the lineage.
+STORED_EVERY = 12
 
 
 def forecast_ahead(
-    model: PipelineModel, trees: list[dict], features: DataFrame, hours: list[dict], cfg: ForecastConfig
+    model: PipelineModel, features: DataFrame, flags: DataFrame, origins: Sequence[datetime], hours: int, cfg: ForecastConfig, path: str
 ) -> DataFrame:
-    """Forecast every zone of ``features`` for the hours that follow ``cfg.end``, one after the other.
+    """Forecast every zone for the ``hours`` from each origin on, all zones and origins one hour at a time.
 
-    ``trees`` are the model's fitted trees and ``hours`` the calendar features of
-    each hour to forecast.  Lags and rolling means take the zone's counts up to
-    the end of the history and the forecasts after it, so a shorter horizon gives
-    the same values.  Zones don't depend on each other: each is one row with its
-    latest counts, and the forecasts are made where that row is.
-    """
-    from hourcast.session import ship_package
+    Lags and rolling means take the counts of ``features`` before the origin and
+    the forecasts after it, so later counts have no influence and a shorter
+    horizon gives the same values.  ``flags`` are the holiday flags of the
+    forecast dates.  Each zone and origin is one row with its latest counts,
+    scored hour by hour with the model's own pipeline; every STORED_EVERY hours
+    the rows are written to ``path``.
 
-    if len(hours) > cfg.season_hours:
-        raise ValueError(f"at most {cfg.season_hours} hours can be forecast, not {len(hours)}")
-    ship_package(features.sparkSession)
-    names, season = feature_names(model), cfg.season_hours
+    Returns origin, zone, hour, step (from 1), the count one season earlier and
+    the forecast.
+    """
+    season = cfg.season_hours
+    if hours > season:
+        raise ValueError(f"at most {season} hours can be forecast, not {hours}")
     depth = max(season, *cfg.lags, *[n for n, _ in cfg.rolling_windows])
-    latest = features.where(F.col(TS) >= ntz_literal(cfg.end) - F.make_dt_interval(hours=F.lit(depth)))
-    latest = latest.groupBy(KEY).agg(F.array_sort(F.collect_list(F.struct(TS, Y))).alias("counts"))
-    zones = model.stages[0].transform(latest).select(KEY, ZONE_INDEX, F.col(f"counts.{Y}").alias("counts"))
+    spark = features.sparkSession
+    origin = F.explode(F.array(*[ntz_literal(o) for o in origins]))
+    latest = features.select(KEY, TS, Y, origin.alias("origin"))
+    latest = latest.where((F.col(TS) < F.col("origin")) & (F.col(TS) >= F.col("origin") - F.make_dt_interval(hours=F.lit(depth))))
+    series = F.transform(F.array_sort(F.collect_list(F.struct(TS, Y))), lambda r: r[Y].cast("double"))
+    state = latest.groupBy("origin", KEY).agg(series.alias("counts")).select("*", F.col("counts").alias("history"), F.col("origin").alias(TS))
+    # At most one row a day of the horizon and origin.
+    days = {kind: [r[0] for r in flags.where(f"{kind} = 1").select("flag_date").collect()] for kind in ("is_holiday", "is_holiday_adjacent")}
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for zone, index, counts in batch.itertuples(index=False):
-                series = [float(c) for c in counts]
-                for step, hour in enumerate(hours, 1):
-                    values = hour | {ZONE_INDEX: index} | {f"lag_{n}h": series[-n] for n in cfg.lags}
-                    values |= {name: sum(series[-n:]) / len(series[-n:]) for n, name in cfg.rolling_windows}
-                    x = [float(values[name]) for name in names]
-                    last_season = int(series[-season])
-                    series.append(sum(tree_value(t, x) for t in trees))
-                    rows.append((zone, step, last_season, series[-1]))
-            yield pd.DataFrame(rows, columns=[KEY, "step", f"lag_{season}h", PREDICTION])
+    def at_hour(rows: DataFrame) -> DataFrame:
+        mean = lambda n: F.aggregate(F.slice("counts", -n, n), F.lit(0.0), lambda a, b: a + b) / n
+        marked = lambda dates: F.to_date(TS).isin([d if isinstance(d, date) else date.fromisoformat(d) for d in dates]).cast("bigint")
+        return rows.select(
+            "*",
+            *[F.element_at("counts", -n).alias(f"lag_{n}h") for n in cfg.lags],
+            *[mean(n).alias(name) for n, name in cfg.rolling_windows],
+            *calendar_columns(),
+            *[marked(dates).alias(kind) if dates else F.lit(0).cast("bigint").alias(kind) for kind, dates in days.items()],
+        )
 
-    ahead = zones.mapInPandas(run, f"{KEY} string, step long, lag_{season}h long, {PREDICTION} double")
-    hour = ntz_literal(cfg.end) + F.make_dt_interval(hours=(F.col("step") - 1).cast("int"))
-    return ahead.select(KEY, hour.alias(TS), "step", f"lag_{season}h", PREDICTION)
+    for step in range(hours):
+        # The hour is a column, so the code that Spark compiles for one group of steps serves all.
+        scored = predict(model, at_hour(state))
+        counts = F.concat(F.slice("counts", 2, depth - 1), F.array(PREDICTION))
+        state = scored.select("origin", KEY, counts.alias("counts"), "history", (F.col(TS) + F.make_dt_interval(hours=F.lit(1))).alias(TS))
+        if (step + 1) % STORED_EVERY == 0 or step + 1 == hours:
+            state.write.parquet(f"{path}/hours={step + 1}")
+            state = spark.read.parquet(f"{path}/hours={step + 1}")
+    steps = state.select("origin", KEY, "history", F.posexplode(F.slice("counts", -hours, hours)).alias("place", PREDICTION))
+    return steps.select(
+        "origin",
+        KEY,
+        (F.col("origin") + F.make_dt_interval(hours=F.col("place"))).alias(TS),
+        (F.col("place") + 1).cast("bigint").alias("step"),
+        F.get("history", F.col("place") + depth - season).cast("bigint").alias(f"lag_{season}h"),
+        PREDICTION,
+    )

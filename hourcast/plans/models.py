@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial, reduce
 from uuid import uuid4
 
@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from hourcast.config import FEATURE_COLUMNS, KEY, PREDICTION, TS, Y, ForecastConfig
 from hourcast.functions import ntz_literal
+from hourcast.functions.stats import lower_quantile
 from hourcast.operators import arima, explain, metrics, splits, trees
 from hourcast.operators.ahead import forecast_ahead
-from hourcast.operators.features import add_calendar
-from hourcast.operators.holidays import attach_date_flags, date_flags
-from hourcast.operators.panel import hour_spine
+from hourcast.operators.holidays import date_flags
 from hourcast.plans.common import DEFAULT, calendar, config_tag, origin, stored_feature_table
 from hourcast.plans.evaluation import holdout_features, train_features
 from hourcast.plans.features import daily_weather_covariate, weather_joined_features
@@ -99,13 +98,55 @@ def next_week_forecast(spark: SparkSession, data_dir: str, cfg: ForecastConfig =
     """
     store, ft = _store(spark, data_dir), stored_feature_table(spark, data_dir, cfg)
     model = fit_joint(ft.where(F.col("lag_168h").isNotNull()), cfg)
-    nodes = explain.tree_nodes(spark, model, store.path(f"models/next_week_trees/{uuid4().hex}"))
-    stop = cfg.end + timedelta(hours=cfg.forecast_horizon)
-    last_day = (stop - timedelta(hours=1)).date()
-    flags = date_flags(calendar(spark, data_dir), cfg.region, cfg.end.date(), last_day)
-    hours = attach_date_flags(add_calendar(hour_spine(spark, cfg.end, stop)), flags, cfg.n_days).orderBy(TS).drop(TS)
-    ahead = forecast_ahead(model, nodes, ft, [r.asDict() for r in hours.collect()], cfg)
-    return store.write(ahead, "next_week_forecast")
+    ahead = _ahead(spark, data_dir, cfg, model, ft, [cfg.end])
+    return store.write(ahead.select(KEY, TS, "step", "lag_168h", PREDICTION), "next_week_forecast")
+
+
+def _ahead(spark: SparkSession, data_dir: str, cfg: ForecastConfig, model: PipelineModel, ft: DataFrame, origins: list[datetime]) -> DataFrame:
+    last_day = (origins[-1] + timedelta(hours=cfg.forecast_horizon - 1)).date()
+    flags = date_flags(calendar(spark, data_dir), cfg.region, origins[0].date(), last_day)
+    path = _store(spark, data_dir).path(f"forecast_steps/{uuid4().hex}")
+    return forecast_ahead(model, ft, flags, origins, cfg.forecast_horizon, cfg, path)
+
+
+def week_ahead_backtest(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Error of forecasts for a whole week by lead day, for every full week of the holdout.
+
+    The joint model is fitted once, before the cutoff.  From each week's start on
+    it reads its own forecasts; its one-hour-ahead predictions, which read the
+    true counts, and the weekly naive baseline are scored on the same hours.
+    """
+    week = timedelta(hours=cfg.season_hours)
+    origins = [cfg.cutoff_ts + k * week for k in range((cfg.end - cfg.cutoff_ts) // week)]
+    if not origins:
+        raise ValueError("the holdout is shorter than a week")
+    model, ft = joint_model(spark, data_dir, cfg), stored_feature_table(spark, data_dir, cfg)
+    ahead = _ahead(spark, data_dir, cfg, model, ft, origins).select("origin", "step", KEY, TS, F.col(PREDICTION).alias("week_ahead"))
+    scored = trees.predict(model, holdout_features(spark, data_dir, cfg)).select(KEY, TS, Y, "lag_168h", PREDICTION)
+    rows = ahead.join(scored, [KEY, TS])
+    trips = F.sum(Y).cast("bigint")
+    wape = lambda c: metrics.safe_ratio(F.sum(F.abs(F.col(Y) - F.col(c))), trips)
+    return rows.groupBy(F.to_date("origin").alias("origin"), (F.floor((F.col("step") - 1) / 24) + 1).alias("lead_day")).agg(
+        trips.alias("trips"),
+        wape("lag_168h").alias("wape_naive"),
+        wape(PREDICTION).alias("wape_hour_ahead"),
+        wape("week_ahead").alias("wape_week_ahead"),
+    )
+
+
+def forecast_ranges(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, share: float = 0.9) -> DataFrame:
+    """Every holdout forecast with a range that should hold ``share`` of the counts.
+
+    A zone's range reaches as far as that share of its errors on the validation
+    hours did, the latest hours before the cutoff, which also ended the training.
+    """
+    model = joint_model(spark, data_dir, cfg)
+    marked = splits.sequential_validation_split(train_features(spark, data_dir, cfg), cfg.validation_fraction)
+    errors = trees.predict(model, marked.where("is_validation")).select(KEY, F.abs(F.col(Y) - F.col(PREDICTION)).alias("error"))
+    margins = errors.groupBy(KEY).agg(lower_quantile("error", share).alias("margin"))
+    scored = trees.predict(model, holdout_features(spark, data_dir, cfg)).join(margins, KEY, "left")
+    low, high = F.col(PREDICTION) - F.col("margin"), F.col(PREDICTION) + F.col("margin")
+    return scored.select(KEY, TS, Y, PREDICTION, low.alias("low"), high.alias("high"))
 
 
 def forecast_vs_actual(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, zones=None) -> DataFrame:

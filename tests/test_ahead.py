@@ -8,15 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast.functions import ntz_literal
-from hourcast.operators import explain, trees
+from hourcast.operators import trees
 from hourcast.operators.ahead import forecast_ahead
 from hourcast.plans import models
-from hourcast.plans.common import DEFAULT, stored_feature_table
+from hourcast.plans.common import DEFAULT, calendar, flags_for, stored_feature_table
 from tests.conftest import data_dir
 
 D = data_dir("sf0.001")
 QUICK = DEFAULT.with_(gbt_params={"maxIter": 3, "maxDepth": 4, "minInstancesPerNode": 1})
-CALENDAR = ["hour_of_day", "day_of_week", "month_of_year", "is_holiday", "is_holiday_adjacent"]
 
 
 def test_first_hours_equal_the_model_on_the_same_features(spark):
@@ -24,11 +23,10 @@ def test_first_hours_equal_the_model_on_the_same_features(spark):
     ft = stored_feature_table(spark, D, QUICK)
     cfg = QUICK.with_(range_end="2024-03-25 09:00:00")
     model = models.fit_joint(ft.where("lag_168h is not null"), cfg)
-    nodes = explain.tree_nodes(spark, model, tempfile.mkdtemp(prefix="hourcast-test-") + "/trees")
+    flags, folder = flags_for(calendar(spark, D), DEFAULT), tempfile.mkdtemp(prefix="hourcast-test-")
     at = lambda k: ft.where(F.col("spine_hour") == ntz_literal(cfg.end + timedelta(hours=k)))
-    hours = [at(k).select(CALENDAR).first().asDict() for k in range(3)]
     known = ft.where(F.col("spine_hour") < ntz_literal(cfg.end))
-    ahead = forecast_ahead(model, nodes, known, hours, cfg).orderBy("pickup_location_id", "step").toPandas()
+    ahead = forecast_ahead(model, known, flags, [cfg.end], 3, cfg, f"{folder}/a").orderBy("pickup_location_id", "step").toPandas()
 
     first = trees.predict(model, at(0)).orderBy("pickup_location_id").toPandas()
     step1 = ahead[ahead.step == 1]
@@ -48,10 +46,10 @@ def test_first_hours_equal_the_model_on_the_same_features(spark):
     expected = trees.predict(model, second).orderBy("pickup_location_id").toPandas().predicted_pickup_count
     assert list(ahead[ahead.step == 2].predicted_pickup_count) == pytest.approx(list(expected), abs=1e-9)
 
-    shorter = forecast_ahead(model, nodes, known, hours[:2], cfg).orderBy("pickup_location_id", "step").toPandas()
+    shorter = forecast_ahead(model, ft, flags, [cfg.end], 2, cfg, f"{folder}/b").orderBy("pickup_location_id", "step").toPandas()
     assert shorter.equals(ahead[ahead.step <= 2].reset_index(drop=True))
     with pytest.raises(ValueError, match="at most 168 hours"):
-        forecast_ahead(model, nodes, known, hours * 60, cfg)
+        forecast_ahead(model, known, flags, [cfg.end], 169, cfg, f"{folder}/c")
 
 
 def test_week_after_the_history(spark):
@@ -59,3 +57,22 @@ def test_week_after_the_history(spark):
     assert rows.groupby("pickup_location_id").step.apply(lambda s: sorted(s) == list(range(1, 169))).all()
     assert rows.predicted_pickup_count.map(math.isfinite).all()
     assert str(rows.spine_hour.min()) == "2024-04-01 00:00:00" and str(rows.spine_hour.max()) == "2024-04-07 23:00:00"
+
+
+def test_week_ahead_by_lead_day(spark):
+    """The first hour's forecast is the one-hour-ahead one; the true counts give the same totals."""
+    rows = models.week_ahead_backtest(spark, D, QUICK).toPandas().sort_values(["origin", "lead_day"])
+    assert [str(o) for o in rows.origin.unique()] == ["2024-03-01", "2024-03-08", "2024-03-15", "2024-03-22"]
+    assert list(rows.lead_day) == [1, 2, 3, 4, 5, 6, 7] * 4
+    hold = models.score_holdout(spark, D, QUICK).where("spine_hour < '2024-03-02'").toPandas()
+    first = rows.iloc[0]
+    assert first.trips == hold.pickup_count.sum()
+    assert first.wape_naive == pytest.approx((hold.pickup_count - hold.lag_168h).abs().sum() / first.trips)
+    assert first.wape_hour_ahead == pytest.approx((hold.pickup_count - hold.predicted_pickup_count).abs().sum() / first.trips)
+
+
+def test_ranges_hold_most_counts(spark):
+    rows = models.forecast_ranges(spark, D, QUICK).toPandas()
+    width = (rows.high - rows.low).groupby(rows.pickup_location_id)
+    assert (width.max() - width.min()).max() < 1e-9 and width.min().min() >= 0
+    assert ((rows.low <= rows.pickup_count) & (rows.pickup_count <= rows.high)).mean() > 0.85
