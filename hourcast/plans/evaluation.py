@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hourcast.config import KEY, TS, Y, ForecastConfig
 from hourcast.functions import ntz_literal
-from hourcast.operators import metrics, splits
+from hourcast.operators import groups, metrics, splits
 from hourcast.plans.common import DEFAULT, stored_feature_table
 
 STAND_IN = "roll_mean_7d"
@@ -139,3 +139,11 @@ def mase_by_zone(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAU
 def zone_scorecard(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, pred: str = STAND_IN) -> DataFrame:
     """Per zone: total holdout demand and WAPE with the denominator floored at one."""
     return metrics.series_scorecard(holdout_features(spark, data_dir, cfg), pred)
+
+
+def forecast_by_zone_group(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Per zone, a forecast from the rhythm of similar zones beside the weekly naive baseline."""
+    train = train_features(spark, data_dir, cfg)
+    return groups.group_forecast_accuracy(train, holdout_features(spark, data_dir, cfg), groups.zone_groups(train)).select(
+        KEY, "zone_group", "training_trips", "holdout_trips", "wape_naive", "wape_group"
+    )

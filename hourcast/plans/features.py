@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourcast.config import KEY, TS, ForecastConfig
 from hourcast.operators import features as feat
 from hourcast.operators import holidays as hol
-from hourcast.operators import panel
+from hourcast.operators import outages, panel
 from hourcast.operators import weather as wx
 from hourcast.operators.profiling import select_series_by_volume
 from hourcast.plans.common import (
@@ -117,6 +117,19 @@ def volume_floor_feature_table(spark: SparkSession, data_dir: str, cfg: Forecast
     return store.write(ft, "volume_floor_feature_table")
 
 
+def repair_feed_outages(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Lags and rolling means in which days of a failed feed are replaced by the same weekday before; stored.
+
+    The days themselves are stored as ``feed_outages``, with their pickups and
+    what is usual.
+    """
+    store = default_store(spark, data_dir)
+    demand = stored_feature_table(spark, data_dir, cfg).select(KEY, TS, "pickup_count")
+    days = store.write(outages.daily_volume(demand), "daily_volume")
+    store.write(days.where("is_outage"), "feed_outages")
+    return store.write(outages.repaired_features(demand, days, cfg), "repaired_features")
+
+
 class FeatureTableCheckError(AssertionError):
     """The stored feature table breaks one of its invariants."""
 

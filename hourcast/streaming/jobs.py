@@ -45,3 +45,9 @@ def stream_feature_table(spark: SparkSession, data_dir: str, cfg: ForecastConfig
     store = default_store(spark, data_dir).sub(f"stream_features/{config_tag(cfg)}")
     flags = flags_for(calendar(spark, data_dir), cfg)
     return trips.stream_feature_table(spark, landing_glob(data_dir), store, flags, cfg)
+
+
+def stream_week_ahead_forecast(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Every zone's forecast for the week after the history, kept current as trips stream in."""
+    store = default_store(spark, data_dir).sub(f"stream_forecast/{config_tag(cfg)}")
+    return trips.stream_week_ahead_forecast(spark, landing_glob(data_dir), store, cfg)

@@ -14,11 +14,13 @@ example ``"1 minute"``) it keeps running with that trigger and returns the
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import KEY, TS, Y, ForecastConfig
-from hourcast.functions import hour_floor
+from hourcast.functions import hour_floor, hour_sequence, ntz_literal
 from hourcast.operators import incremental
 from hourcast.operators.panel import scan_time_range
 from hourcast.operators.profiling import monthly_coverage
@@ -174,3 +176,50 @@ def stream_feature_table(
         counts = sink.table.read()
         features.refresh(counts, counts.select(KEY, TS), flags, cfg, *missing)
     return features.read()
+
+
+def discounted_week(counts: DataFrame, cfg: ForecastConfig, discount: float = 0.8) -> DataFrame:
+    """(zone, hour, forecast) for the season after the history: the mean of the counts whole seasons earlier.
+
+    A count k seasons back weighs ``discount ** k``; hours without trips count as 0.
+    """
+    season = cfg.season_hours
+    # Hours on the wall clock, whatever the session's time zone.
+    between = lambda a, b: F.datediff(b, a) * 24 + F.hour(b) - F.hour(a)
+    back = F.floor((between(F.col(TS), ntz_literal(cfg.end)) - 1) / season) + 1
+    weighted = counts.select(KEY, (F.col(TS) + F.make_dt_interval(hours=(back * season).cast("int"))).alias(TS), (F.col(Y) * F.pow(F.lit(discount), back)).alias("part"))
+    last = cfg.end + timedelta(hours=season - 1)
+    zeros = counts.select(KEY).distinct().select(KEY, F.explode(hour_sequence(cfg.end, last)).alias(TS), F.lit(0.0).alias("part"))
+    # The sum of discount ** k over the whole seasons between the start and the hour.
+    seasons = F.floor(between(ntz_literal(cfg.start), F.col(TS)) / season)
+    weights = discount * (1 - F.pow(F.lit(discount), seasons)) / (1 - discount)
+    return zeros.unionByName(weighted).groupBy(KEY, TS).agg(F.sum("part").alias("sum")).select(KEY, TS, (F.col("sum") / weights).alias("forecast"))
+
+
+def stream_week_ahead_forecast(
+    spark: SparkSession, source: str, store: Store, cfg: ForecastConfig, max_files_per_trigger=None, processing_time=None
+):
+    """Keep each zone's forecast for the coming week current; a batch updates the zones it has trips of.
+
+    The state is the count of each zone and hour, so late rows count in full and
+    the order of the batches changes nothing.
+    """
+    table, counts_store = incremental.MergedTable(store.sub("forecast")), store.sub("counts")
+    read_counts = lambda: incremental.MergedTable(counts_store).read()
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        name = f"batch-{batch_id}"
+        if not table.has(name):
+            fresh = discounted_week(read_counts().join(changed.select(KEY).distinct(), KEY, "left_semi"), cfg)
+            old = table.read()
+            kept = fresh if old is None else old.join(changed.select(KEY).distinct(), KEY, "left_anti").unionByName(fresh)
+            table.commit(kept, name)
+
+    counts = _zone_hour_counts(read_trip_stream(spark, source, max_files_per_trigger), cfg)
+    sink = _CountsSink(counts_store, on_commit=update)
+    writer = counts.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", store.path("_checkpoints/forecast"))
+    query = _run(writer, processing_time)
+    if query is not None:
+        return query
+    missing = [n for n in sink.table.applied() if not table.has(n)]
+    return table.commit(discounted_week(read_counts(), cfg), *missing) if missing else table.read()
