@@ -91,7 +91,7 @@ def zone_volume_labeled(events: DataFrame, zones: DataFrame, start, end) -> Data
 def quarantine_reason(start, end, time_col: str = TRIP_TIME, zone_col: str = TRIP_ZONE):
     """'null_zone', else 'out_of_range', else 'kept', judged row by row."""
     t = F.col(time_col)
-    in_range = (t >= ntz_literal(start)) & (t < ntz_literal(end))
+    in_range = F.coalesce((t >= ntz_literal(start)) & (t < ntz_literal(end)), F.lit(False))
     return (
         F.when(F.col(zone_col).isNull(), F.lit("null_zone"))
         .when(~in_range, F.lit("out_of_range"))

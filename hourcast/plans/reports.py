@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import ForecastConfig
-from hourcast.operators import profiling, reports
+from hourcast.operators import panel, profiling, reports
 from hourcast.plans.common import DEFAULT, config_tag, events, origin, stored_feature_table
 from hourcast.sources import files
 from hourcast.sources.store import default_store
-from hourcast.sources.trips import EVENT_DATE, TRIP_TIME, normalize_events, read_table, with_event_date
+from hourcast.sources.trips import EVENT_DATE, TRIP_TIME, TRIP_ZONE, normalize_events, read_table, with_event_date
 
 
 def monthly_trip_coverage(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT) -> DataFrame:
@@ -66,7 +66,8 @@ def validate_and_quarantine_trips(spark: SparkSession, data_dir: str, cfg: Forec
     trips = read_table(spark, data_dir, "trip_records")
     reason = profiling.quarantine_reason(cfg.start, cfg.end)
     store = default_store(spark, data_dir)
-    kept = with_event_date(normalize_events(trips.where(reason == F.lit("kept"))))
+    in_range = panel.scan_time_range(trips, cfg.start, cfg.end, TRIP_TIME, TRIP_ZONE)
+    kept = with_event_date(normalize_events(in_range))
     store.write(kept, "validated/events", [EVENT_DATE])
     dropped = trips.withColumn("reason", reason).where(F.col("reason") != F.lit("kept"))
     store.write(dropped, "validated/quarantine", ["reason"])
