@@ -76,6 +76,17 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select(*[F.col(c) for c in rows.columns], F.col(PREDICTION).cast("double").alias(PREDICTION))
 
 
+def errors_by_tree_count(model: PipelineModel, rows: DataFrame) -> list[float]:
+    """Mean absolute error on ``rows`` of the model's first tree, its first two, and so on; NaN without rows.
+
+    Boosting only ever adds trees, so the first n are the model that a fit with
+    n trees gives.
+    """
+    gbt = model.stages[-1]
+    inputs = PipelineModel(model.stages[:-1]).transform(_with_label(rows))
+    return [float(e) for e in gbt.evaluateEachIteration(inputs, "absolute")]
+
+
 def feature_names(model: PipelineModel) -> list[str]:
     assembler = [s for s in model.stages if isinstance(s, VectorAssembler)][0]
     return list(assembler.getInputCols())

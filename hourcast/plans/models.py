@@ -55,6 +55,39 @@ def train_joint_gbt(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DE
     return trees.predict(model, holdout_features(spark, data_dir, cfg)).select(KEY, TS, Y, PREDICTION)
 
 
+def tune_joint_model(
+    spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, depths: Sequence[int] = (4, 6, 8), sizes: Sequence[int] = (20, 60)
+) -> DataFrame:
+    """Choose the joint model's tree depth and number of trees on the latest training hours; score the choice on the holdout.
+
+    One model a depth is fitted, with the most trees, and its first trees are
+    scored as the smaller models.  Equal errors go to fewer trees, then to the
+    lower depth.  The chosen setting is fitted anew on all training rows and
+    stored; no holdout row has a part in the choice.
+    """
+    train, hold = train_features(spark, data_dir, cfg), holdout_features(spark, data_dir, cfg)
+    marked = splits.sequential_validation_split(train, cfg.validation_fraction)
+    earlier, latest = marked.where(~F.col("is_validation")), marked.where("is_validation")
+    fit = lambda rows, depth, size: trees.fit_joint_gbt(rows, {**cfg.gbt_params, "maxDepth": depth, "maxIter": size}, validation_col=None)
+    n, trips, naive = latest.agg(F.count(F.lit(1)), F.sum(Y), F.sum(F.abs(F.col(Y) - F.col("lag_168h")))).first()
+    wapes = {}
+    for depth in depths:
+        errors = trees.errors_by_tree_count(fit(earlier, depth, max(sizes)), latest) if trips else None
+        wapes |= {(size, depth): errors[size - 1] * n / trips if errors else None for size in sizes}
+    size, depth = min(wapes, key=lambda setting: (wapes[setting] or 0.0, setting))
+
+    model = fit(train, depth, size)
+    _store(spark, data_dir).replace(f"models/tuned_joint_gbt/{config_tag(cfg)}", partial(trees.save_model, model), origin(spark, data_dir, cfg))
+    error = F.sum(F.abs(F.col(Y) - F.col(PREDICTION)))
+    holdout_wape = trees.predict(model, hold).agg(metrics.safe_ratio(error, F.sum(Y))).first()[0]
+    rows = [
+        (d, s, wape, float(naive) / trips if trips else None, (s, d) == (size, depth), holdout_wape if (s, d) == (size, depth) else None)
+        for (s, d), wape in wapes.items()
+    ]
+    columns = "max_depth bigint, trees bigint, validation_wape double, validation_wape_naive double, is_chosen boolean, holdout_wape double"
+    return spark.createDataFrame(rows, columns)
+
+
 def zone_model(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, refit: bool = False) -> PipelineModel:
     zone = cfg.specialist_zone
     fit = lambda: trees.fit_series_gbt(train_features(spark, data_dir, cfg), zone, FEATURE_COLUMNS, cfg.gbt_params)

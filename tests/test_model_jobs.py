@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from hourcast.operators import splits, trees
 from hourcast.plans import evaluation, features, models, reports
 from hourcast.plans.common import DEFAULT
 from tests.conftest import data_dir
@@ -26,6 +27,25 @@ def test_joint_model_predictions(spark):
     assert report.zones_total == hold.select("pickup_location_id").distinct().count()
 
 
+def test_tuning_chooses_on_the_latest_training_hours(spark):
+    depths, sizes = (2, 3), (2, 5)
+    rows = {(r.max_depth, r.trees): r for r in models.tune_joint_model(spark, D, depths=depths, sizes=sizes).collect()}
+    assert set(rows) == {(d, s) for d in depths for s in sizes}
+    chosen = [r for r in rows.values() if r.is_chosen]
+    assert len(chosen) == 1 and chosen[0].validation_wape == min(r.validation_wape for r in rows.values())
+    assert all((r.holdout_wape is not None) == r.is_chosen for r in rows.values())
+
+    # A model fitted with few trees has the error that the larger model's first trees gave.
+    marked = splits.sequential_validation_split(evaluation.train_features(spark, D, DEFAULT), DEFAULT.validation_fraction)
+    model = trees.fit_joint_gbt(marked.where("NOT is_validation"), {"maxDepth": 3, "maxIter": 2}, validation_col=None)
+    scored = trees.predict(model, marked.where("is_validation"))
+    wape, naive = scored.selectExpr(
+        "sum(abs(pickup_count - predicted_pickup_count)) / sum(pickup_count)", "sum(abs(pickup_count - lag_168h)) / sum(pickup_count)"
+    ).first()
+    assert rows[3, 2].validation_wape == pytest.approx(wape, rel=1e-9)
+    assert rows[3, 2].validation_wape_naive == pytest.approx(naive, rel=1e-12)
+
+
 def test_reload_gives_identical_predictions(spark):
     out = models.persist_and_reload_model(spark, D)
     assert out.where(F.col("predicted_before") != F.col("predicted_after")).count() == 0
