@@ -36,8 +36,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources have their target weights."""
-    units = docs.withColumns({"unit": row_id(docs), "size": count_words(F.col("text"))})
-    return take_copies(docs, units, mix_sources(units.select("unit", "source", "size"), scratch_dir(spark, "mixture")))
+    units = docs.select(row_id(docs).alias("unit"), "source", count_words(F.col("text")).alias("size"))
+    return take_copies(docs, mix_sources(units, scratch_dir(spark, "mixture")))
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm.text import stored
+from hourcast.llm.text import row_id, stored
 from hourcast.session import ship_package
 
 
@@ -135,9 +135,12 @@ def mix_sources(
     )
 
 
-def take_copies(docs: DataFrame, units: DataFrame, copies: DataFrame) -> DataFrame:
-    """``docs`` with every row repeated as often as ``copies`` says; ``units`` is docs with its column unit."""
-    c = copies.select(F.col("unit").alias("copied_unit"), F.col("source").alias("copied_source"), "copies")
-    joined = units.join(c, (F.col("unit") == F.col("copied_unit")) & F.col("source").eqNullSafe(F.col("copied_source")))
-    repeated = joined.where("copies > 0").withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+def take_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``docs`` with every row repeated as often as ``copies``, made of units named by ``row_id``, says.
+
+    Columns of any name keep their values.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), row_id(docs).alias("unit"), F.col("source"))
+    mixed = copies.where("copies > 0").select(F.col("unit").alias("mixed_unit"), F.col("source").alias("mixed_source"), "copies")
+    same = (F.col("unit") == F.col("mixed_unit")) & F.col("source").eqNullSafe(F.col("mixed_source"))
+    return rows.join(mixed, same).select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

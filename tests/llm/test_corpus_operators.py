@@ -65,7 +65,7 @@ def test_mixture_comes_near_its_targets(spark, make_docs, folder):
     docs = make_docs([*rows, (7, "the same row", "b"), (7, "the same row", "b"), (None, None, None)])
     units = docs.withColumns({"unit": row_id(docs), "size": count_words(F.col("text"))})
     copies = mix_sources(units, f"{folder}/a", group_rows=100)
-    mixed = take_copies(docs, units, copies)
+    mixed = take_copies(docs, copies)
     assert mixed.columns == docs.columns
     words = {r[0]: r[1] for r in mixed.groupBy("source").agg(F.sum(count_words(F.col("text")))).collect()}
     for r in copies.select("source", "target").distinct().collect():
