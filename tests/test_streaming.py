@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hourcast.operators.panel import hourly_counts
 from hourcast.operators.profiling import monthly_coverage
-from hourcast.plans.common import DEFAULT, calendar, feature_frame_from_events, flags_for
+from hourcast.plans.common import DEFAULT, calendar, config_tag, feature_frame_from_events, flags_for
 from hourcast.sources.store import Store
 from hourcast.sources.trips import normalize_events, read_table
+from hourcast.streaming import jobs
 from hourcast.streaming import trips as streams
 from tests.conftest import data_dir
 
@@ -105,3 +106,17 @@ def test_counts_stream_can_keep_running(spark, scratch):
         query.stop()
     events = normalize_events(read_table(spark, data_dir("sf0.001"), "trip_records"))
     assert _same(MergedTable(store.sub("counts")).read(), hourly_counts(events, DEFAULT.start, DEFAULT.end))
+
+
+def test_a_replaced_file_is_read_again(spark, scratch):
+    parts = _parts()
+    counted = lambda: jobs.stream_monthly_coverage(spark, scratch).agg(F.sum("trips")).first()[0]
+    expected = lambda *tables: sum(monthly_coverage(normalize_events(spark.createDataFrame(t.to_pandas())), DEFAULT.start).agg(F.sum("trips")).first()[0] for t in tables)
+    _land(scratch, 0, parts[0])
+    assert counted() == expected(parts[0])
+    _land(scratch, 1, parts[1])
+    place = jobs.progress_store(spark, scratch, f"stream_coverage/{config_tag(DEFAULT)}").root
+    assert counted() == expected(parts[0], parts[1])
+    assert jobs.progress_store(spark, scratch, f"stream_coverage/{config_tag(DEFAULT)}").root == place
+    _land(scratch, 1, parts[2].slice(0, parts[2].num_rows // 2))
+    assert counted() == expected(parts[0], parts[2].slice(0, parts[2].num_rows // 2))
