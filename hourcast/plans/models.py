@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial, reduce
+from multiprocessing.pool import ThreadPool
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from hourcast.config import FEATURE_COLUMNS, KEY, PREDICTION, TS, Y, ForecastConfig
 from hourcast.functions import ntz_literal
@@ -70,9 +72,12 @@ def tune_joint_model(
     earlier, latest = marked.where(~F.col("is_validation")), marked.where("is_validation")
     fit = lambda rows, depth, size: trees.fit_joint_gbt(rows, {**cfg.gbt_params, "maxDepth": depth, "maxIter": size}, validation_col=None)
     n, trips, naive = latest.agg(F.count(F.lit(1)), F.sum(Y), F.sum(F.abs(F.col(Y) - F.col("lag_168h")))).first()
+    errors_of = inheritable_thread_target(spark)(lambda depth: trees.errors_by_tree_count(fit(earlier, depth, max(sizes)), latest) if trips else None)
+    # Boosting is many small jobs one after the other, so the depths are fitted side by side.
+    with ThreadPool(len(depths)) as pool:
+        fitted = pool.map(errors_of, depths)
     wapes = {}
-    for depth in depths:
-        errors = trees.errors_by_tree_count(fit(earlier, depth, max(sizes)), latest) if trips else None
+    for depth, errors in zip(depths, fitted, strict=True):
         wapes |= {(size, depth): errors[size - 1] * n / trips if errors else None for size in sizes}
     size, depth = min(wapes, key=lambda setting: (wapes[setting] or 0.0, setting))
 
