@@ -37,6 +37,11 @@ def zone_groups(train: DataFrame, most: int = 8, seed: int = 7) -> DataFrame:
     return model.transform(points).select(KEY, F.col("prediction").cast("bigint").alias("zone_group"))
 
 
+def with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows with their zone's group as text, a model's category; null for zones without a group."""
+    return rows.join(groups.select(KEY, F.col("zone_group").cast("string").alias("zone_group")), KEY, "left")
+
+
 def group_forecast_accuracy(train: DataFrame, holdout: DataFrame, groups: DataFrame) -> DataFrame:
     """Per zone: its group, its trips, and the errors of the weekly naive and the group's forecast as shares of its trips.
 

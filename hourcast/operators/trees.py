@@ -46,15 +46,21 @@ def _with_label(rows: DataFrame) -> DataFrame:
 
 
 def fit_joint_gbt(
-    train: DataFrame, params: dict | None = None, validation_col: str | None = "is_validation", feature_cols=FEATURE_COLUMNS
+    train: DataFrame,
+    params: dict | None = None,
+    validation_col: str | None = "is_validation",
+    feature_cols=FEATURE_COLUMNS,
+    category: str = KEY,
 ) -> PipelineModel:
-    """One regressor over all zones: the given features plus the zone as a category.
+    """One regressor over all zones: the given features plus the zone, or another column, as a category.
 
-    ``maxBins`` must exceed the number of zone categories, so the indexer is
-    fitted first and the bins are set from its label count.
+    ``maxBins`` must exceed the number of categories, so the indexer is fitted
+    first and the bins are set from its label count.  Every node's split
+    statistics grow with the bins; for very many zones, give their group
+    (:func:`hourcast.operators.groups.with_group`) as the category.
     """
     indexer = StringIndexer(
-        inputCol=KEY, outputCol=ZONE_INDEX, handleInvalid="keep", stringOrderType="alphabetAsc"
+        inputCol=category, outputCol=ZONE_INDEX, handleInvalid="keep", stringOrderType="alphabetAsc"
     ).fit(train)
     max_bins = max(32, len(indexer.labels) + 1)
     assembler = VectorAssembler(inputCols=[*feature_cols, ZONE_INDEX], outputCol=FEATURES)

@@ -16,7 +16,7 @@ from pyspark.util import inheritable_thread_target
 from hourcast.config import FEATURE_COLUMNS, KEY, PREDICTION, TS, Y, ForecastConfig
 from hourcast.functions import ntz_literal
 from hourcast.functions.stats import lower_quantile
-from hourcast.operators import arima, explain, metrics, splits, trees
+from hourcast.operators import arima, explain, groups, metrics, splits, trees
 from hourcast.operators.ahead import forecast_ahead
 from hourcast.operators.holidays import date_flags
 from hourcast.plans.common import DEFAULT, calendar, config_tag, origin, stored_feature_table
@@ -57,6 +57,24 @@ def train_joint_gbt(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DE
     return trees.predict(model, holdout_features(spark, data_dir, cfg)).select(KEY, TS, Y, PREDICTION)
 
 
+def train_grouped_gbt(spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, most_groups: int = 255) -> DataFrame:
+    """Fit and store a joint model that knows a zone by its group of similar weeks; return its holdout predictions.
+
+    The model of :func:`train_joint_gbt` has a category for each zone, so its split
+    statistics grow with the zones.  Here they have the same size for any number of
+    them, and a zone's level comes from its lags and trailing means.
+    The groups come from training hours only and are stored beside the model.
+    """
+    store, made_from, tag = _store(spark, data_dir), origin(spark, data_dir, cfg), config_tag(cfg)
+    train = train_features(spark, data_dir, cfg)
+    of_zone = store.write(groups.zone_groups(train, most_groups), f"zone_groups/{tag}", origin=made_from)
+    marked = splits.sequential_validation_split(groups.with_group(train, of_zone), cfg.validation_fraction)
+    model = trees.fit_joint_gbt(marked, cfg.gbt_params, category="zone_group")
+    store.replace(f"models/grouped_gbt/{tag}", partial(trees.save_model, model), made_from)
+    rows = groups.with_group(holdout_features(spark, data_dir, cfg), of_zone)
+    return trees.predict(model, rows).select(KEY, TS, "zone_group", Y, PREDICTION)
+
+
 def tune_joint_model(
     spark: SparkSession, data_dir: str, cfg: ForecastConfig = DEFAULT, depths: Sequence[int] = (4, 6, 8), sizes: Sequence[int] = (20, 60)
 ) -> DataFrame:

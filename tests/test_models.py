@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast.config import FEATURE_COLUMNS, PREDICTION, ForecastConfig
-from hourcast.operators import arima, splits, trees
+from hourcast.operators import arima, groups, splits, trees
 from hourcast.operators.features import build_features
 from hourcast.operators.holidays import date_flags
 from hourcast.operators.panel import densify
@@ -69,6 +69,20 @@ def test_joint_model_beats_the_weekly_baseline(seasonal):
     assert r.model < r.naive
 
 
+def test_model_with_groups_for_zones_beats_the_weekly_baseline(seasonal):
+    of_zone = groups.zone_groups(seasonal["train"], most=8)
+    model = trees.fit_joint_gbt(groups.with_group(seasonal["train"], of_zone), CFG.gbt_params, category="zone_group")
+    assert len(model.stages[0].labels) <= 8
+    # A zone that had no trips before the holdout has no group and is scored all the same.
+    late = seasonal["hold"].where("pickup_location_id = 'z10'").withColumn("pickup_location_id", F.lit("late"))
+    rows = groups.with_group(seasonal["hold"].unionByName(late), of_zone)
+    scored = trees.predict(model, rows)
+    assert scored.where("zone_group IS NULL AND predicted_pickup_count IS NOT NULL").count() == 168
+    wape = lambda c: F.sum(F.abs(F.col("pickup_count") - F.col(c))) / F.sum("pickup_count")
+    r = scored.agg(wape(PREDICTION).alias("model"), wape("lag_168h").alias("naive")).first()
+    assert r.model < r.naive
+
+
 def test_unseen_zone_still_scores(seasonal):
     row = seasonal["hold"].limit(5).withColumn("pickup_location_id", F.lit("never-seen"))
     preds = [r[0] for r in trees.predict(seasonal["model"], row).select(PREDICTION).collect()]
